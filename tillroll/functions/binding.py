@@ -1,0 +1,23 @@
+"""Evaluate an expression once and reuse its value.
+
+Catalyst inlines column aliases into filters it pushes down, so a derived
+value that a later expression reads several times (a parsed date read by a
+zone check, a stripped text read by a pattern test and a cast) is copied into
+each reference, and the copies multiply through every projection below. That
+costs CPU and can push generated code past the JVM's 64 KB method limit.
+
+`let(value, body)` applies `body` to a lambda variable bound to `value`; the
+value is computed once per row however often `body` reads it, and an inlined
+copy of the whole expression stays small.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    return F.transform(F.array(value), body)[0]
