@@ -61,9 +61,15 @@ def clean_feed(std: DataFrame, spec: FeedSpec, zone: str = "Europe/London") -> D
 
 
 def clean_lines(raw_feeds: dict[str, DataFrame], zone: str = "Europe/London") -> DataFrame:
-    """Stack raw feeds (keyed by source tag) into clean lines, repeats kept."""
-    parts = [clean_feed(standardize_columns(df, FEEDS[src]), FEEDS[src], zone)
-             for src, df in raw_feeds.items()]
+    """Stack raw feeds (keyed by source tag) into clean lines, repeats kept.
+
+    A feed may come with its own headers or already under the unified names
+    (as staged by extraction).
+    """
+    parts = []
+    for src, df in raw_feeds.items():
+        std = df if "source_dataset" in df.columns else standardize_columns(df, FEEDS[src])
+        parts.append(clean_feed(std, FEEDS[src], zone))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)

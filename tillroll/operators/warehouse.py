@@ -52,12 +52,13 @@ def _conform_column(name: str, dtype: T.DataType) -> Column:
     return c.try_cast(dtype)
 
 
-def conform_columns(batch: DataFrame, table: FactTable, run_date: dt.date) -> DataFrame:
+def conform_columns(batch: DataFrame, table: FactTable, run_date: dt.date, keep_line: bool = False) -> DataFrame:
     """Batch rows shaped as `table`: its columns that exist in the batch, typed
     and rounded half away from zero, `process_date` stamped with the run date.
 
     Adds `violation`: the reason a row cannot be stored as is (a value too wide
-    for its column), else NULL. Extra columns (`src_row`) are kept.
+    for its column), else NULL. `src_row` is kept; with `keep_line` the
+    original line is kept too, as the struct `_line`, for the reject log.
     """
     present = [f for f in table.schema.fields if f.name in batch.columns and f.name != table.id_column
                and f.name != "process_date"]
@@ -66,6 +67,8 @@ def conform_columns(batch: DataFrame, table: FactTable, run_date: dt.date) -> Da
     for f in present:
         overflow = overflow | (F.col(f.name).isNotNull() & _conform_column(f.name, f.dataType).isNull())
     extra = [F.col(c) for c in ("src_row",) if c in batch.columns]
+    if keep_line:
+        extra.append(F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS if c in batch.columns]).alias("_line"))
     return batch.select(
         *conformed,
         F.lit(run_date).cast("date").alias("process_date"),
@@ -160,7 +163,7 @@ def upsert_facts(target: DataFrame, batch: DataFrame, table: FactTable,
     and take every column the batch carries, NULLs included (so `process_date`
     moves to the batch's run date); columns the batch lacks keep target values.
     Keys only in the batch get new ids above every id in use. Upserting the
-    same batch again changes nothing but nothing.
+    same batch again changes nothing.
     """
     idc = table.id_column
     cols = table.columns
@@ -208,24 +211,38 @@ def check_constraints(df: DataFrame, table: FactTable, key: tuple[str, ...] = ST
     return row_level.unionByName(dup).select(F.lit(table.name).alias("table_name"), "row_id", "rule")
 
 
-def rejected_log(log: DataFrame, rejects: DataFrame, run_date: dt.date,
+def _json(line) -> Column:
+    return F.to_json(line, {"ignoreNullFields": "false"})
+
+
+def reject_entries(rejects: DataFrame) -> DataFrame:
+    """`source_dataset, reason, raw_payload` for rejected lines or quarantined conformed rows.
+
+    The payload is the line as a JSON object of its columns by name, NULLs
+    written as null, so entries from differently shaped batches stack.
+    """
+    if "_line" in rejects.columns:
+        return rejects.select(F.col("_line.source_dataset").alias("source_dataset"),
+                              F.col("violation").alias("reason"), _json(F.col("_line")).alias("raw_payload"))
+    cols = [c for c in PAYLOAD_COLUMNS if c in rejects.columns]
+    return rejects.select("source_dataset", "reason", _json(F.struct(*[F.col(c) for c in cols])).alias("raw_payload"))
+
+
+def rejected_log(log: DataFrame, entries: DataFrame, run_date: dt.date,
                  rejected_at: dt.datetime | None = None) -> DataFrame:
-    """The reject log with `run_date`'s rows replaced by this run's rejects.
+    """The reject log with `run_date`'s rows replaced by this run's `reject_entries`.
 
-    Each reject keeps its source and exact reason, the line as a JSON object of
-    its columns by name (NULLs written as null) and the run's time.
+    Each new row gets a unique id above those in use, the run's time and date.
     """
     d = F.lit(run_date).cast("date")
     at = F.lit(rejected_at).cast("timestamp_ntz") if rejected_at else F.localtimestamp().cast("timestamp_ntz")
-    payload_cols = [c for c in PAYLOAD_COLUMNS if c in rejects.columns]
-    payload = F.to_json(F.struct(*[F.col(c) for c in payload_cols]), {"ignoreNullFields": "false"})
     kept = log.filter(~F.col("process_date").eqNullSafe(d))
     start = max_id(log, "rejected_id")
-    new = rejects.select(
+    new = entries.select(
         new_ids(start).alias("rejected_id"),
         F.col("source_dataset").cast("string"),
         F.col("reason").cast("string"),
-        payload.alias("raw_payload"),
+        F.col("raw_payload").cast("string"),
         at.alias("rejected_at"),
         d.alias("process_date"),
     )

@@ -30,7 +30,8 @@ from tillroll.operators.revenue import (
     outcome_columns,
     return_value_expr,
 )
-from tillroll.sources.feeds import read_feed_csv, read_feed_parquet, FEEDS
+from tillroll.sources.feeds import FEEDS, read_feed_csv, read_feed_parquet
+from tillroll.sources.tables import publish_table, read_table
 
 CURATED_COLUMNS = (
     "source_dataset",
@@ -135,9 +136,10 @@ def stage_curated(curated: Curated, folder: str) -> Curated:
 
     Each `outcome=` folder is one staged dataset (sales, returns, rejects) and
     `products` the derived catalog. Two jobs, each reading the feeds once.
+    Both are published as new versions, so a rerun replaces them atomically.
     """
     spark = curated.lines.sparkSession
     lines_path, products_path = f"{folder}/lines", f"{folder}/products"
-    curated.lines.write.mode("errorifexists").partitionBy("outcome").parquet(lines_path)
-    curated.products.write.mode("errorifexists").parquet(products_path)
-    return Curated(spark.read.parquet(lines_path), spark.read.parquet(products_path))
+    publish_table(curated.lines, lines_path, partition_by=["outcome"])
+    publish_table(curated.products, products_path)
+    return Curated(read_table(spark, lines_path), read_table(spark, products_path))

@@ -21,11 +21,13 @@ disk, HDFS or an object store.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{8})$")
+# A version folder; a retried attempt at a version that never committed gets a suffix.
+_VERSION = re.compile(r"^v(\d{8})(?:_[0-9a-f]+)?$")
 _COMMITTED = "_SUCCESS"
 
 
@@ -35,7 +37,8 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, bool]]:
+def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, bool, str]]:
+    """(version, committed, folder path) of every version folder, oldest first."""
     fs, p = _fs(spark, table_path)
     if not fs.exists(p):
         return []
@@ -45,46 +48,64 @@ def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, bool]]:
         m = _VERSION.match(name)
         if m and status.isDirectory():
             committed = fs.exists(status.getPath().suffix("/" + _COMMITTED))
-            found.append((int(m.group(1)), committed))
+            found.append((int(m.group(1)), committed, f"{table_path.rstrip('/')}/{name}"))
     return sorted(found)
 
 
-def current_version(spark: SparkSession, table_path: str) -> int | None:
-    """Number of the newest committed version, or None for a table never written."""
-    committed = [v for v, ok in _versions(spark, table_path) if ok]
-    return committed[-1] if committed else None
+def _committed(spark: SparkSession, table_path: str, before: int | None = None) -> tuple[int, str] | None:
+    done = [(v, path) for v, ok, path in _versions(spark, table_path) if ok and (before is None or v < before)]
+    return done[-1] if done else None
+
+
+def current_version(spark: SparkSession, table_path: str, before: int | None = None) -> int | None:
+    """Number of the newest committed version (below `before` if given), or None."""
+    c = _committed(spark, table_path, before)
+    return c[0] if c else None
 
 
 def version_path(table_path: str, version: int) -> str:
     return f"{table_path.rstrip('/')}/v{version:08d}"
 
 
-def read_table(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The newest committed version of a table.
+def read_table(spark: SparkSession, table_path: str, schema: T.StructType | None = None,
+               before: int | None = None) -> DataFrame:
+    """The newest committed version of a table (the newest below `before` if given).
 
     A table never written reads as empty with `schema` (required in that case).
     """
-    v = current_version(spark, table_path)
-    if v is None:
+    c = _committed(spark, table_path, before)
+    if c is None:
         if schema is None:
             raise FileNotFoundError(f"no committed version under {table_path}")
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(version_path(table_path, v))
+    df = spark.read.parquet(c[1])
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
 
 
 def publish_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None,
-                  sort_within: list[str] | None = None) -> str:
-    """Write `df` as the next version of a table in a single job; return its path.
+                  sort_within: list[str] | None = None, version: int | None = None) -> str:
+    """Write `df` as a new version of a table in a single job; return its path.
 
     The new version becomes visible only once the write has fully committed.
+    Without `version` it is the next number. With `version` (a stream's batch
+    number) the write is idempotent: if that version already committed,
+    nothing is written, and a folder left by an attempt that died is skipped.
     """
     spark = df.sparkSession
     existing = _versions(spark, table_path)
-    nxt = (existing[-1][0] + 1) if existing else 1
-    path = version_path(table_path, nxt)
+    if version is None:
+        nxt = (existing[-1][0] + 1) if existing else 1
+        path = version_path(table_path, nxt)
+    else:
+        same = [(ok, p) for v, ok, p in existing if v == version]
+        done = [p for ok, p in same if ok]
+        if done:
+            return done[0]
+        path = version_path(table_path, version)
+        if same:
+            path = f"{path}_{uuid.uuid4().hex[:8]}"
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode("errorifexists")
