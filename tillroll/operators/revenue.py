@@ -88,12 +88,30 @@ def with_return_value(returns: DataFrame) -> DataFrame:
     )
 
 
+def net_key() -> Column:
+    """The product-day as one struct column, the key netting joins on.
+
+    A struct is never NULL, so the optimizer infers no NOT NULL filter from
+    the join and cannot push one below the deduplication that sales and
+    returns share; both branches then reuse one shuffle. Valid sales never
+    have a NULL code or day, so NULL-keyed return groups match no sale.
+    """
+    return F.struct(*[F.col(k) for k in NET_KEY]).alias("_net_key")
+
+
+def return_totals(valued_returns: DataFrame) -> DataFrame:
+    """Exact return value per product-day (`_net_key`), NULL parts included."""
+    return valued_returns.groupBy(net_key()).agg(
+        F.sum("return_value").cast(EXACT_MONEY).alias("daily_return_value")
+    )
+
+
 def daily_return_totals(valued_returns: DataFrame) -> DataFrame:
-    """Exact return value per product and UTC day; rows with a NULL code or day are dropped."""
+    """Exact return value per product and UTC day; groups with a NULL code or day are dropped."""
     return (
-        valued_returns.filter(F.col("product_code").isNotNull() & F.col("process_day").isNotNull())
-        .groupBy(*NET_KEY)
-        .agg(F.sum("return_value").cast(EXACT_MONEY).alias("daily_return_value"))
+        return_totals(valued_returns)
+        .select(*[F.col(f"_net_key.{k}").alias(k) for k in NET_KEY], "daily_return_value")
+        .filter(F.col("product_code").isNotNull() & F.col("process_day").isNotNull())
     )
 
 
@@ -108,10 +126,10 @@ def net_revenue(valued_sales: DataFrame, totals: DataFrame) -> DataFrame:
     Returns on a product-day with no sale are never subtracted. The result may
     be negative.
     """
-    joined = valued_sales.join(totals, list(NET_KEY), "left")
+    joined = valued_sales.withColumn("_net_key", net_key()).join(totals, "_net_key", "left")
     return joined.withColumn(
         "net_revenue", _minus(F.col("gross_revenue"), F.coalesce("daily_return_value", F.lit(0)))
-    ).drop("daily_return_value")
+    ).drop("daily_return_value", "_net_key")
 
 
 def net_revenue_prorated(valued_sales: DataFrame, totals: DataFrame) -> DataFrame:
@@ -121,9 +139,10 @@ def net_revenue_prorated(valued_sales: DataFrame, totals: DataFrame) -> DataFram
     window, so a hot product-day is combined map-side and never sorted in one
     task. When the day's gross sums to zero or NULL, lines bear nothing.
     """
-    day_gross = valued_sales.groupBy(*NET_KEY).agg(F.sum("gross_revenue").alias("_day_gross"))
-    factors = day_gross.join(totals, list(NET_KEY), "inner")
-    joined = valued_sales.join(factors, list(NET_KEY), "left")
+    keyed = valued_sales.withColumn("_net_key", net_key())
+    day_gross = keyed.groupBy("_net_key").agg(F.sum("gross_revenue").alias("_day_gross"))
+    factors = day_gross.join(totals, "_net_key", "inner")
+    joined = keyed.join(factors, "_net_key", "left").drop("_net_key")
     g = F.col("gross_revenue").cast("decimal(24,6)")
     share = F.when(
         F.col("_day_gross") != 0,

@@ -23,9 +23,9 @@ from tillroll.functions.dates import utc_day
 from tillroll.operators.catalog import canonical_descriptions, normalize_descriptions
 from tillroll.operators.cleaning import HISTORY_SOURCE, clean_lines, dedup_by_priority
 from tillroll.operators.revenue import (
-    NET_KEY,
     _minus,
-    daily_return_totals,
+    net_key,
+    return_totals,
     gross_revenue_expr,
     outcome_columns,
     return_value_expr,
@@ -99,16 +99,17 @@ def net_lines(valued: DataFrame, allocation: str = "per_line") -> DataFrame:
     `per_line` subtracts the whole product-day return total from every sale
     line of that day; `prorated` shares it in proportion to gross.
     """
-    totals = daily_return_totals(valued.filter(F.col("outcome") == "return"))
+    totals = return_totals(valued.filter(F.col("outcome") == "return"))
     is_sale = F.col("outcome") == "sale"
+    keyed = valued.withColumn("_net_key", net_key())
     if allocation == "per_line":
-        joined = valued.join(totals, list(NET_KEY), "left")
+        joined = keyed.join(totals, "_net_key", "left").drop("_net_key")
         net = _minus(F.col("gross_revenue"), F.coalesce("daily_return_value", F.lit(0)))
         return joined.withColumn("net_revenue", F.when(is_sale, net)).drop("daily_return_value")
     if allocation == "prorated":
-        day_gross = valued.filter(is_sale).groupBy(*NET_KEY).agg(F.sum("gross_revenue").alias("_day_gross"))
-        factors = day_gross.join(totals, list(NET_KEY), "inner")
-        joined = valued.join(factors, list(NET_KEY), "left")
+        day_gross = keyed.filter(is_sale).groupBy("_net_key").agg(F.sum("gross_revenue").alias("_day_gross"))
+        factors = day_gross.join(totals, "_net_key", "inner")
+        joined = keyed.join(factors, "_net_key", "left").drop("_net_key")
         g = F.col("gross_revenue").cast("decimal(24,6)")
         share = F.when(
             F.col("_day_gross") != 0,

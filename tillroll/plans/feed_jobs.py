@@ -219,14 +219,14 @@ def daily_return_totals(spark: SparkSession, folder: str) -> DataFrame:
 def net_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Valid sales netted per line against their whole product-day return total."""
     dedup = _dedup(spark, folder)
-    net = revenue.net_revenue(_valued_sales(dedup), revenue.daily_return_totals(_valued_returns(dedup)))
+    net = revenue.net_revenue(_valued_sales(dedup), revenue.return_totals(_valued_returns(dedup)))
     return net.select("invoice_no", "product_code", "invoice_date_utc", "process_day", "gross_revenue", "net_revenue")
 
 
 def net_revenue_prorated(spark: SparkSession, folder: str) -> DataFrame:
     """Valid sales netted against their share (by gross) of the product-day returns."""
     dedup = _dedup(spark, folder)
-    net = revenue.net_revenue_prorated(_valued_sales(dedup), revenue.daily_return_totals(_valued_returns(dedup)))
+    net = revenue.net_revenue_prorated(_valued_sales(dedup), revenue.return_totals(_valued_returns(dedup)))
     return net.select("invoice_no", "product_code", "invoice_date_utc", "process_day", "gross_revenue", "net_revenue")
 
 
@@ -240,7 +240,7 @@ def conform_to_table(spark: SparkSession, folder: str, run_date: dt.date = DEFAU
     """Netted valid sales shaped as the sales table; rows too wide for it are left out."""
     dedup = _dedup(spark, folder)
     valued = _valued_sales(dedup)
-    net = revenue.net_revenue(valued, revenue.daily_return_totals(_valued_returns(dedup)))
+    net = revenue.net_revenue(valued, revenue.return_totals(_valued_returns(dedup)))
     conformed = conform_columns(net, SALES_TABLE, run_date)
     cols = [c for c in SALES_TABLE.columns if c in conformed.columns]
     return conformed.filter(F.col("violation").isNull()).select(*cols)
@@ -251,7 +251,7 @@ def dedup_keep_last(spark: SparkSession, folder: str, run_date: dt.date = DEFAUL
     from tillroll.operators.warehouse import dedup_keep_last as keep_last
 
     dedup = _dedup(spark, folder)
-    net = revenue.net_revenue(_valued_sales(dedup), revenue.daily_return_totals(_valued_returns(dedup)))
+    net = revenue.net_revenue(_valued_sales(dedup), revenue.return_totals(_valued_returns(dedup)))
     conformed = conform_columns(net, SALES_TABLE, run_date).filter(F.col("violation").isNull())
     cols = [c for c in SALES_TABLE.columns if c in conformed.columns]
     return keep_last(conformed.select(*cols, "src_row")).select(*cols)
@@ -260,7 +260,7 @@ def dedup_keep_last(spark: SparkSession, folder: str, run_date: dt.date = DEFAUL
 def monthly_net_revenue_from_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """From both raw feeds to net sales per UTC month, nets rounded to cents per line."""
     dedup = _dedup(spark, folder)
-    net = revenue.net_revenue(_valued_sales(dedup), revenue.daily_return_totals(_valued_returns(dedup)))
+    net = revenue.net_revenue(_valued_sales(dedup), revenue.return_totals(_valued_returns(dedup)))
     cents = F.round("net_revenue", 2).cast("decimal(14,2)")
     return (
         net.groupBy(F.date_trunc("month", "invoice_date_utc").cast("timestamp_ntz").alias("mes"))

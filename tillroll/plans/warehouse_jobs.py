@@ -96,9 +96,14 @@ def assign_row_ids(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT
 
 
 def idempotent_load(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Stored sales after deleting the run date and upserting the run's sales."""
+    """Stored sales after deleting the run date and upserting the run's sales.
+
+    The curation is staged first, as the daily job does, so the emptiness
+    check and the load read staged files instead of curating twice.
+    """
     target = spark.read.parquet(table(folder, "fact_sales"))
-    return daily.load_facts(target, _curated(spark, folder).sales, SALES_TABLE, run_date).table
+    staged = curation.stage_curated(_curated(spark, folder), scratch_dir(spark, "curated"))
+    return daily.load_facts(target, staged.sales, SALES_TABLE, run_date).table
 
 
 def rejected_log(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -86,17 +86,32 @@ HISTORY_FEED = FeedSpec(
 FEEDS = {DAILY_FEED.source: DAILY_FEED, HISTORY_FEED.source: HISTORY_FEED}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer tasks than cores.
+
+    A feed landed as a few large unsplittable files (one Parquet row group, a
+    multi-line CSV) would otherwise be cleaned by a handful of tasks. Row
+    positions are taken before and rows are hashed on them, so the layout is
+    the same on every attempt. A feed already read as many splits is left
+    alone and costs no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, F.col("src_row"))
+    return df
+
+
 def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A landed feed stored as Parquet text columns, with its row positions."""
     df = spark.read.parquet(path)
-    return df.withColumn(
+    return spread(df.withColumn(
         "src_row",
         F.struct(
             F.col("_metadata.file_path").alias("file"),
             F.lit(0).cast("bigint").alias("block"),
             F.col("_metadata.row_index").alias("pos"),
         ),
-    )
+    ))
 
 
 def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
@@ -115,14 +130,14 @@ def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    return df.withColumn(
+    return spread(df.withColumn(
         "src_row",
         F.struct(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("pos"),
         ),
-    )
+    ))
 
 
 def standardize_columns(df: DataFrame, spec: FeedSpec) -> DataFrame:
