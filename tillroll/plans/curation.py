@@ -143,4 +143,5 @@ def stage_curated(curated: Curated, folder: str) -> Curated:
     lines_path, products_path = f"{folder}/lines", f"{folder}/products"
     publish_table(curated.lines, lines_path, partition_by=["outcome"])
     publish_table(curated.products, products_path)
-    return Curated(read_table(spark, lines_path), read_table(spark, products_path))
+    return Curated(read_table(spark, lines_path, curated.lines.schema),
+                   read_table(spark, products_path, curated.products.schema))

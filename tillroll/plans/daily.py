@@ -41,6 +41,11 @@ class StoppedRun(RuntimeError):
     """Raised when a run is told to stop after some of its writes."""
 
 
+class ConstraintViolation(ValueError):
+    """Raised before any write when batch rows break table constraints and the
+    load was asked to fail rather than quarantine them."""
+
+
 @dataclass
 class FactLoad:
     """A fact table after loading one batch, and the batch rows it refused."""
@@ -66,15 +71,20 @@ class SeededWarehouse(Warehouse):
 
 
 def load_facts(target: DataFrame, curated_batch: DataFrame, table: FactTable, run_date: dt.date,
-               source: str | None = None) -> FactLoad:
+               source: str | None = None, on_violation: str = "quarantine") -> FactLoad:
     """Delete run date D (optionally one source only) and upsert the batch.
 
-    An empty batch changes nothing, not even the delete.
+    An empty batch changes nothing, not even the delete. Rows the table would
+    refuse are quarantined (returned for the reject log), or with
+    `on_violation="fail"` raise `ConstraintViolation` before anything is written.
     """
     if curated_batch.isEmpty():
         return FactLoad(target, curated_batch.limit(0), changed=False)
     conformed = wh.conform_columns(curated_batch, table, run_date, keep_line=True)
     good, bad = wh.quarantine(conformed, table)
+    if on_violation == "fail" and not bad.isEmpty():
+        reasons = [r.violation for r in bad.select("violation").distinct().limit(10).collect()]
+        raise ConstraintViolation(f"{table.name}: rows break {', '.join(sorted(reasons))}")
     batch = wh.dedup_keep_last(good.drop("_line"))
     kept = (wh.delete_process_date(target, run_date) if source is None
             else wh.delete_process_date_source(target, run_date, source))
@@ -89,11 +99,15 @@ def derived_catalog(products: DataFrame, attributes: DataFrame | None = None) ->
 
 def load_warehouse(wh_store: SeededWarehouse, staged: curation.Curated, run_date: dt.date,
                    source: str | None = None, rejected_at: dt.datetime | None = None,
-                   stop_after: tuple[str, ...] = (), attributes: DataFrame | None = None) -> dict[str, str]:
+                   stop_after: tuple[str, ...] = (), attributes: DataFrame | None = None,
+                   on_violation: str = "quarantine") -> dict[str, str]:
     """Load one run's staged curation into the warehouse; return the published paths.
 
+    `source` limits the run-date delete to one source. `attributes` (by
+    product code) fills catalog columns the derived catalog lacks.
     `stop_after` names tables after whose publication the run stops (raising
-    `StoppedRun`), to exercise restarts.
+    `StoppedRun`), to exercise restarts. With `on_violation="fail"` both fact
+    batches are checked before the first write.
     """
     published: dict[str, str] = {}
 
@@ -103,6 +117,10 @@ def load_warehouse(wh_store: SeededWarehouse, staged: curation.Curated, run_date
             raise StoppedRun(f"stopped after writing {name}")
 
     lines_empty = staged.lines.isEmpty()
+    patched = revenue.patch_return_dates(staged.returns, run_date)
+    if on_violation == "fail":
+        load_facts(wh_store.read("sales"), staged.sales, SALES_TABLE, run_date, source, "fail")
+        load_facts(wh_store.read("returns"), patched, RETURNS_TABLE, run_date, source, "fail")
 
     batch = derived_catalog(staged.products, attributes)
     if not batch.isEmpty():
@@ -112,7 +130,6 @@ def load_warehouse(wh_store: SeededWarehouse, staged: curation.Curated, run_date
     if sales.changed:
         publish("sales", sales.table)
 
-    patched = revenue.patch_return_dates(staged.returns, run_date)
     returns = load_facts(wh_store.read("returns"), patched, RETURNS_TABLE, run_date, source)
     if returns.changed:
         publish("returns", returns.table)
@@ -136,8 +153,9 @@ def extract(spark: SparkSession, raw_feeds: dict[str, DataFrame], stage: str) ->
     out = {}
     for src, df in raw_feeds.items():
         path = f"{stage}/raw/{src}"
-        publish_table(scan_feed(df, FEEDS[src]), path)
-        out[src] = read_table(spark, path)
+        scanned = scan_feed(df, FEEDS[src])
+        publish_table(scanned, path)
+        out[src] = read_table(spark, path, scanned.schema)
     return out
 
 

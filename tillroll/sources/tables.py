@@ -78,10 +78,12 @@ def read_table(spark: SparkSession, table_path: str, schema: T.StructType | None
         if schema is None:
             raise FileNotFoundError(f"no committed version under {table_path}")
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(c[1])
-    if schema is not None:
-        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df
+    if schema is None:
+        return spark.read.parquet(c[1])
+    # With the schema given nothing is inferred, so a version written from an
+    # empty DataFrame (no data files) reads back as empty with that schema.
+    df = spark.read.schema(schema).parquet(c[1])
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def publish_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None,
