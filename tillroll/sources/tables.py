@@ -67,6 +67,17 @@ def version_path(table_path: str, version: int) -> str:
     return f"{table_path.rstrip('/')}/v{version:08d}"
 
 
+def nullable(dtype: T.DataType) -> T.DataType:
+    """The same type with every field, element and value nullable, as Parquet stores it."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, nullable(f.dataType), True) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(nullable(dtype.elementType), True)
+    if isinstance(dtype, T.MapType):
+        return T.MapType(dtype.keyType, nullable(dtype.valueType), True)
+    return dtype
+
+
 def read_table(spark: SparkSession, table_path: str, schema: T.StructType | None = None,
                before: int | None = None) -> DataFrame:
     """The newest committed version of a table (the newest below `before` if given).
@@ -77,9 +88,10 @@ def read_table(spark: SparkSession, table_path: str, schema: T.StructType | None
     if c is None:
         if schema is None:
             raise FileNotFoundError(f"no committed version under {table_path}")
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], nullable(schema))
     if schema is None:
         return spark.read.parquet(c[1])
+    schema = nullable(schema)
     # With the schema given nothing is inferred, so a version written from an
     # empty DataFrame (no data files) reads back as empty with that schema.
     df = spark.read.schema(schema).parquet(c[1])
