@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import local_to_utc as utc_of
 from tillroll.functions.dates import parse_wall_clock
 from tillroll.functions.numbers import PRICE_TYPE, QUANTITY_TYPE, to_decimal
-from tillroll.functions.text import fill_unknown, normalize_code, null_if_missing
+from tillroll.functions.text import MISSING_TOKENS, fill_unknown, normalize_code, null_if_missing
 from tillroll.operators import catalog, cleaning, revenue
 from tillroll.operators import families
 from tillroll.operators import profiling
@@ -67,6 +67,44 @@ def _dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 SCAN_COLUMNS = [*feeds.UNIFIED_FIELDS, "source_dataset"]
 
+# SQL (DuckDB) for the scans, over views named after the landed tables.
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+
+def _scan_sql(table_name: str, spec: feeds.FeedSpec) -> str:
+    by_unified = {}
+    for raw, unified in spec.header_map.items():
+        by_unified.setdefault(unified, raw)
+    cols = ",\n       ".join(
+        f'CASE WHEN "{by_unified[u]}" IN ({_TOKENS}) THEN NULL ELSE "{by_unified[u]}" END AS {u}'
+        for u in feeds.UNIFIED_FIELDS
+    )
+    return f"SELECT {cols},\n       '{spec.source}' AS source_dataset\nFROM {table_name}\n"
+
+
+SCAN_DAILY_FEED_SQL = _scan_sql(DAILY_TABLE, feeds.DAILY_FEED)
+SCAN_HISTORY_FEED_SQL = _scan_sql(HISTORY_TABLE, feeds.HISTORY_FEED)
+
+STANDARDIZE_COLUMNS_SQL = """
+SELECT InvoiceNo AS invoice_no, StockCode AS product_code, Description AS description, Quantity AS quantity,
+       InvoiceDate AS invoice_date, UnitPrice AS unit_price, CustomerID AS customer_id, Country AS country,
+       'data_csv' AS source_dataset
+FROM feed_a_lines
+UNION ALL
+SELECT Invoice, StockCode, Description, Quantity, InvoiceDate, Price, Customer_ID, Country, 'online_retail_ii'
+FROM feed_b_lines
+"""
+
+FILL_UNKNOWN_CUSTOMER_SQL = f"""
+SELECT source_dataset, raw_customer_id,
+       CASE WHEN raw_customer_id IS NULL OR raw_customer_id IN ({_TOKENS})
+                 OR regexp_matches(raw_customer_id, '^\\s*$') THEN 'UNKNOWN'
+            ELSE raw_customer_id END AS customer_id
+FROM (SELECT 'data_csv' AS source_dataset, CustomerID AS raw_customer_id FROM feed_a_lines
+      UNION ALL
+      SELECT 'online_retail_ii', Customer_ID FROM feed_b_lines)
+"""
+
 
 # ---------------------------------------------------------------- scans
 
