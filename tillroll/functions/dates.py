@@ -7,6 +7,7 @@ give NULL instead of raising under ANSI mode, and nothing runs in Python.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -89,6 +90,17 @@ def local_to_utc(wall: Column | str, zone: str = LONDON) -> Column:
     return let(col_of(wall), check)
 
 
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A zone-less timestamp literal with exactly this wall time.
+
+    Built from text: a Python datetime literal would pass through the Python
+    process's and the session's time zones on its way in.
+    """
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def utc_day(ts: Column | str) -> Column:
     """Calendar date of a zone-less UTC timestamp."""
     return col_of(ts).cast("date")

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_start, utc_day
+from tillroll.functions.dates import month_start, ntz_literal, utc_day
 from tillroll.functions.numbers import ratio
 
 MONEY = "decimal(24,2)"
@@ -77,7 +77,7 @@ def latest_sale_day_after(sales: DataFrame) -> dt.date:
 def customer_rfm(sales: DataFrame, returns: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Recency, frequency and monetary value per identified customer as of a date."""
     a = as_of or latest_sale_day_after(sales)
-    cutoff = F.lit(dt.datetime.combine(a, dt.time())).cast("timestamp_ntz")
+    cutoff = ntz_literal(a)
     s = (
         sales.filter(F.col("invoice_date_utc") < cutoff)
         .select(_customer().alias("cid"), "invoice_no", "invoice_date_utc", "gross_revenue")

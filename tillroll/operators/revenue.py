@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import utc_day
+from tillroll.functions.dates import ntz_literal, utc_day
 from tillroll.functions.numbers import EXACT_MONEY
 
 # Rejection reasons, stored as data and matched exactly by downstream reports.
@@ -158,7 +158,7 @@ def patch_return_dates(valued_returns: DataFrame, run_date: dt.date) -> DataFram
     Applied after netting, so a patched return was never netted against any
     sale, and `process_day` is left as it was.
     """
-    midnight = F.lit(dt.datetime.combine(run_date, dt.time())).cast("timestamp_ntz")
+    midnight = ntz_literal(run_date)
     return valued_returns.withColumn("patched", F.col("invoice_date_utc").isNull()).withColumn(
         "invoice_date_utc", F.coalesce(F.col("invoice_date_utc"), midnight)
     )

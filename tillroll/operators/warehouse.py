@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.dates import month_start
+from tillroll.functions.dates import month_start, ntz_literal
 from tillroll.functions.numbers import round_half_away
 from tillroll.schemas import REJECTED, STORAGE_KEY, FactTable
 
@@ -235,7 +235,7 @@ def rejected_log(log: DataFrame, entries: DataFrame, run_date: dt.date,
     Each new row gets a unique id above those in use, the run's time and date.
     """
     d = F.lit(run_date).cast("date")
-    at = F.lit(rejected_at).cast("timestamp_ntz") if rejected_at else F.localtimestamp().cast("timestamp_ntz")
+    at = ntz_literal(rejected_at) if rejected_at else F.localtimestamp()
     kept = log.filter(~F.col("process_date").eqNullSafe(d))
     start = max_id(log, "rejected_id")
     new = entries.select(
