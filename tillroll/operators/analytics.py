@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start, ntz_literal, utc_day
@@ -150,6 +150,57 @@ def return_rate_by_country(sales: DataFrame, returns: DataFrame) -> DataFrame:
     )
 
 
+def category_monthly_return_rate(sales: DataFrame, returns: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Gross, returned value and their ratio per product category and UTC month.
+
+    A sale counts in the month it was sold and a return in the month it came
+    back, each once. Both fact tables are first reduced to one row per product
+    and month (map-side combined, so a product holding a third of all lines
+    still ships one row per input partition). The two results are stacked
+    rather than joined, since sales and returns only meet in the final
+    per-category sums, and the stack meets the catalog, whose codes are
+    unique, so no join multiplies a row. Codes missing from the catalog fall
+    under a NULL category.
+    """
+    s = sales.groupBy("product_code", month_start("invoice_date_utc").alias("month")).agg(
+        F.sum("gross_revenue").alias("g"))
+    r = returns.groupBy("product_code", month_start("invoice_date_utc").alias("month")).agg(
+        F.sum("return_value").alias("rv"))
+    stacked = s.unionByName(r, allowMissingColumns=True)
+    cat = catalog.select("product_code", "category")
+    per = stacked.join(cat, "product_code", "left").groupBy("category", "month").agg(
+        F.sum("g").alias("g"), F.sum("rv").alias("rv"))
+    gross = F.coalesce("g", F.lit(0)).cast(MONEY)
+    returned = F.coalesce("rv", F.lit(0)).cast(MONEY)
+    return per.select(
+        "category", "month", gross.alias("gross"), returned.alias("returned"),
+        ratio(returned, gross, 4, "decimal(24,4)").alias("rate"),
+    )
+
+
+def product_price_history(sales: DataFrame) -> DataFrame:
+    """Every unit price each product was sold at, with when it was first and last seen.
+
+    One row per product and price: the first and last sale time at that
+    price, its sale lines and units, and `price_seq`, the price's position
+    among the product's prices by first sighting (ties by price). Lines are
+    reduced per (product, price) before the window, so the window orders a
+    product's distinct prices, never its lines.
+    """
+    per = sales.groupBy("product_code", "unit_price").agg(
+        F.min("invoice_date_utc").alias("first_seen"),
+        F.max("invoice_date_utc").alias("last_seen"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").cast("bigint").alias("units"),
+    )
+    order = Window.partitionBy("product_code").orderBy(
+        F.col("first_seen").asc_nulls_last(), F.col("unit_price").asc_nulls_last())
+    return per.select(
+        "product_code", "unit_price", "first_seen", "last_seen", "lines", "units",
+        F.row_number().over(order).cast("int").alias("price_seq"),
+    )
+
+
 # ------------------------------------------------------------- sketches
 
 

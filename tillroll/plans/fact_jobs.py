@@ -334,6 +334,49 @@ def return_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.return_rate_by_country(_sales(spark, folder), _returns(spark, folder))
 
 
+CATEGORY_MONTHLY_RETURN_RATE_SQL = """
+WITH s AS (SELECT product_code, CAST(date_trunc('month', invoice_date_utc) AS DATE) AS month,
+                  SUM(gross_revenue) AS g
+           FROM fact_sales GROUP BY 1, 2),
+     r AS (SELECT product_code, CAST(date_trunc('month', invoice_date_utc) AS DATE) AS month,
+                  SUM(return_value) AS v
+           FROM fact_returns GROUP BY 1, 2),
+     pm AS (SELECT COALESCE(s.product_code, r.product_code) AS product_code, COALESCE(s.month, r.month) AS month,
+                   s.g, r.v
+            FROM s FULL OUTER JOIN r
+              ON s.product_code IS NOT DISTINCT FROM r.product_code AND s.month IS NOT DISTINCT FROM r.month),
+     j AS (SELECT c.category, pm.month,
+                  CAST(COALESCE(SUM(pm.g), 0) AS DECIMAL(24,2)) AS gross,
+                  CAST(COALESCE(SUM(pm.v), 0) AS DECIMAL(24,2)) AS returned
+           FROM pm LEFT JOIN catalog_products c ON c.product_code = pm.product_code
+           GROUP BY 1, 2)
+SELECT category, month, gross, returned, CASE WHEN gross = 0 THEN NULL ELSE {rate} END AS rate
+FROM j
+""".format(rate=_half_away(_cents("returned"), _cents("gross"), 4))
+
+
+def category_monthly_return_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned value over gross per product category and UTC month, each sale and return counted once."""
+    return analytics.category_monthly_return_rate(_sales(spark, folder), _returns(spark, folder),
+                                                  _catalog(spark, folder))
+
+
+PRODUCT_PRICE_HISTORY_SQL = """
+WITH p AS (SELECT product_code, unit_price, MIN(invoice_date_utc) AS first_seen, MAX(invoice_date_utc) AS last_seen,
+                  COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS units
+           FROM fact_sales GROUP BY 1, 2)
+SELECT product_code, unit_price, first_seen, last_seen, lines, units,
+       CAST(ROW_NUMBER() OVER (PARTITION BY product_code
+                               ORDER BY first_seen ASC NULLS LAST, unit_price ASC NULLS LAST) AS INTEGER) AS price_seq
+FROM p
+"""
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's distinct unit prices with when each was first and last seen."""
+    return analytics.product_price_history(_sales(spark, folder))
+
+
 def approx_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.approx_distinct_products(_sales(spark, folder))
 
