@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import revenue
 from tillroll.operators import warehouse as wh
@@ -51,6 +52,24 @@ def load_warehouse(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT
     return store.read("sales")
 
 
+def load_warehouse_scoped_source(spark: SparkSession, folder: str, run_date: dt.date | None = None,
+                                 source: str = curation.HISTORY_SOURCE) -> DataFrame:
+    """The load of `load_warehouse` with the run-date delete limited to one source.
+
+    Rows a run date wrote from other sources stay unless the batch overwrites
+    their storage key, so one feed can be reloaded for a date without
+    touching what another feed delivered. The run date defaults to the
+    latest one stored, the source to the history feed. Returns the new sales
+    table.
+    """
+    seeded = spark.read.parquet(table(folder, "fact_sales"))
+    run_date = run_date or seeded.agg(F.max("process_date")).first()[0] or DEFAULT_RUN_DATE
+    store = _seeded(spark, folder)
+    staged = curation.stage_curated(_curated(spark, folder), f"{store.root}/_staging")
+    daily.load_warehouse(store, staged, run_date, source=source, rejected_at=RUN_TIME)
+    return store.read("sales")
+
+
 def daily_run(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE,
               priority: str = curation.HISTORY_SOURCE) -> DataFrame:
     """The whole daily job for one run date; rows per warehouse table afterwards."""
