@@ -164,13 +164,22 @@ def upsert_facts(target: DataFrame, batch: DataFrame, table: FactTable,
     moves to the batch's run date); columns the batch lacks keep target values.
     Keys only in the batch get new ids above every id in use. Upserting the
     same batch again changes nothing.
+
+    The target only ever meets the batch's keys, and on the side a hash join
+    builds from: an anti-join keeps its untouched rows and a semi-join pulls
+    out the few rows the batch matches, which alone meet the batch's values.
+    When the batch is small enough to broadcast, the target is scanned
+    without being shuffled; when it is not, both joins hash the target the
+    same way, so the target's shuffle is computed once and reused.
     """
     idc = table.id_column
     cols = table.columns
     carried = [c for c in cols if c in batch.columns and c != idc]
     b = batch.select(*carried)
-    untouched = target.join(b.select(*key), list(key), "left_anti").select(*cols)
-    t = target.select(*[F.col(c).alias(f"_t_{c}") if c not in key else F.col(c) for c in cols])
+    keys = b.select(*key)
+    untouched = target.join(keys, list(key), "left_anti").select(*cols)
+    matched = target.join(keys, list(key), "left_semi")
+    t = matched.select(*[F.col(c).alias(f"_t_{c}") if c not in key else F.col(c) for c in cols])
     joined = b.join(t, list(key), "left")
     start = max_id(target, idc)
     out = []
