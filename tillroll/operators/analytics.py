@@ -2,7 +2,9 @@
 per-invoice, approximate summaries, sampling and market baskets.
 
 Every view aggregates each fact table on its own before any join, so joins
-are one-to-one on small keyed results and never multiply rows.
+are one-to-one on small keyed results and never multiply rows; where sales
+and returns only meet in sums, their rows are stacked and grouped once
+instead of joined.
 """
 
 from __future__ import annotations
@@ -32,17 +34,22 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def daily_product_revenue(sales: DataFrame, returns: DataFrame) -> DataFrame:
-    """Per product and UTC day: sale lines, units, gross, returned value and net."""
-    s = sales.groupBy("product_code", utc_day("invoice_date_utc").alias("day")).agg(
-        F.count(F.lit(1)).alias("sale_lines"), F.sum("quantity").alias("units"), F.sum("gross_revenue").alias("g")
-    )
-    r = returns.groupBy("product_code", utc_day("invoice_date_utc").alias("day")).agg(
-        F.sum("return_value").alias("rv")
+    """Per product and UTC day: sale lines, units, gross, returned value and net.
+
+    Sale and return rows are stacked and grouped once, so both tables share
+    one map-side-combined shuffle and no join is needed; a (product, day)
+    with only sales or only returns gets zeros for the other side.
+    """
+    s = sales.select("product_code", utc_day("invoice_date_utc").alias("day"), F.lit(1).alias("line"),
+                     "quantity", F.col("gross_revenue").alias("g"))
+    r = returns.select("product_code", utc_day("invoice_date_utc").alias("day"), F.col("return_value").alias("rv"))
+    per = s.unionByName(r, allowMissingColumns=True).groupBy("product_code", "day").agg(
+        F.sum("line").alias("sale_lines"), F.sum("quantity").alias("units"),
+        F.sum("g").alias("g"), F.sum("rv").alias("rv"),
     )
-    j = _null_safe_join(s, r, ["product_code", "day"], "full")
     gross = F.coalesce("g", F.lit(0)).cast(MONEY)
     returned = F.coalesce("rv", F.lit(0)).cast(MONEY)
-    return j.select(
+    return per.select(
         "product_code", "day",
         F.coalesce("sale_lines", F.lit(0)).cast("bigint").alias("sale_lines"),
         F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
@@ -138,13 +145,18 @@ def unmatched_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def return_rate_by_country(sales: DataFrame, returns: DataFrame) -> DataFrame:
-    """Returned value over gross per country, each sale and return counted once."""
-    s = sales.groupBy("country").agg(F.sum("gross_revenue").alias("g"))
-    r = returns.groupBy("country").agg(F.sum("return_value").alias("rv"))
-    j = _null_safe_join(s, r, ["country"], "full")
+    """Returned value over gross per country, each sale and return counted once.
+
+    Sale and return values are stacked and summed per country in one
+    grouping (a NULL country is one group), with no join between the tables.
+    """
+    s = sales.select("country", F.col("gross_revenue").alias("g"))
+    r = returns.select("country", F.col("return_value").alias("rv"))
+    per = s.unionByName(r, allowMissingColumns=True).groupBy("country").agg(
+        F.sum("g").alias("g"), F.sum("rv").alias("rv"))
     gross = F.coalesce("g", F.lit(0)).cast(MONEY)
     returned = F.coalesce("rv", F.lit(0)).cast(MONEY)
-    return j.select(
+    return per.select(
         "country", gross.alias("gross"), returned.alias("returned"),
         ratio(returned, gross, 4, "decimal(24,4)").alias("rate"),
     )
