@@ -10,7 +10,7 @@ same sums follow from per-product aggregates:
 
 where G is the product's gross and V its returned value. `fanout=True`
 reproduces the joined figures, `fanout=False` counts each sale and return
-once. Both need one aggregation per table and a one-to-one join per product.
+once. Both need a single grouping of the stacked sale and return rows.
 """
 
 from __future__ import annotations
@@ -34,15 +34,21 @@ def monthly_net_revenue(sales: DataFrame) -> DataFrame:
 
 
 def product_sales_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
-    """Per sold product: sale and return row counts, gross and returned value."""
-    s = sales.groupBy("product_code").agg(
-        F.count(F.lit(1)).alias("sale_rows"), F.sum("gross_revenue").alias("gross")
+    """Per sold product: sale and return row counts, gross and returned value.
+
+    Sale and return rows are stacked and grouped once per product (one
+    map-side-combined shuffle, no join); groups without a sale are dropped
+    afterwards. Returns without a code belong to no product, so they are
+    left out, and sales without a code form one product of their own.
+    """
+    s = sales.select("product_code", F.lit(1).alias("sale"), F.col("gross_revenue").alias("g"))
+    r = returns.filter(F.col("product_code").isNotNull()).select(
+        "product_code", F.lit(1).alias("ret"), F.col("return_value").alias("rv"))
+    per = s.unionByName(r, allowMissingColumns=True).groupBy("product_code").agg(
+        F.sum("sale").alias("sale_rows"), F.sum("ret").alias("return_rows"),
+        F.sum("g").alias("gross"), F.sum("rv").alias("returned"),
     )
-    r = returns.groupBy("product_code").agg(
-        F.count(F.lit(1)).alias("return_rows"), F.sum("return_value").alias("returned")
-    )
-    joined = s.join(r, "product_code", "left")
-    return joined.select(
+    return per.filter(F.col("sale_rows").isNotNull()).select(
         "product_code",
         F.col("sale_rows").cast("bigint"),
         F.coalesce("return_rows", F.lit(0)).cast("bigint").alias("return_rows"),
