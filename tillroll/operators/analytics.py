@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start, ntz_literal, utc_day
@@ -112,6 +112,43 @@ def customer_rfm(sales: DataFrame, returns: DataFrame, as_of: dt.date | None = N
     )
 
 
+def _month_number(c: str) -> Column:
+    """Months since year 0 of a month-start date, so month differences are subtractions."""
+    return F.year(c) * 12 + F.month(c)
+
+
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """Monthly cohorts of identified customers and how many buy again in later months.
+
+    A customer's cohort is the UTC month of their first sale. For every cohort
+    and every later month with purchases, `customers` counts the cohort's
+    customers who bought in that month (`months_since` after the cohort),
+    `cohort_size` the cohort's customers, and `retention` their ratio.
+
+    Each customer's set of active months is collected with map-side
+    combining, so a customer with a third of all lines still ships at most
+    one small set per input partition; the set is bounded by the number of
+    months, never by the number of lines.
+    """
+    cid = _customer()
+    months = (
+        sales.select(cid.alias("cid"), month_start("invoice_date_utc").alias("month"))
+        .filter(F.col("cid").isNotNull() & F.col("month").isNotNull())
+        .groupBy("cid")
+        .agg(F.collect_set("month").alias("months"))
+    )
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = (_month_number("month") - _month_number("cohort_month")).cast("int")
+    per = active.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return per.select(
+        "cohort_month", "months_since", "customers", size.alias("cohort_size"),
+    ).select(
+        "cohort_month", "months_since", "customers", "cohort_size",
+        ratio(F.col("customers"), F.col("cohort_size"), 4, "decimal(24,4)").alias("retention"),
+    )
+
+
 def invoice_totals(sales: DataFrame) -> DataFrame:
     """Per invoice and source: lines, units, gross, distinct products, and its first line's
     time, customer and country (ties to the smallest product code)."""

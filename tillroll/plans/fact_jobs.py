@@ -286,6 +286,29 @@ def customer_rfm(spark: SparkSession, folder: str, as_of: dt.date | None = None)
     return analytics.customer_rfm(_sales(spark, folder), _returns(spark, folder), as_of)
 
 
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT regexp_replace(customer_id, '\\.0$', '') AS cid,
+                           CAST(date_trunc('month', invoice_date_utc) AS DATE) AS month
+           FROM fact_sales
+           WHERE customer_id IS NOT NULL AND customer_id <> 'UNKNOWN' AND invoice_date_utc IS NOT NULL),
+     f AS (SELECT cid, MIN(month) AS cohort_month FROM a GROUP BY cid),
+     c AS (SELECT f.cohort_month,
+                  CAST((year(a.month) * 12 + month(a.month)) - (year(f.cohort_month) * 12 + month(f.cohort_month))
+                       AS INTEGER) AS months_since,
+                  COUNT(*) AS customers
+           FROM a JOIN f ON a.cid = f.cid GROUP BY 1, 2),
+     s AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM f GROUP BY 1)
+SELECT c.cohort_month, c.months_since, CAST(c.customers AS BIGINT) AS customers,
+       CAST(s.cohort_size AS BIGINT) AS cohort_size, {rate} AS retention
+FROM c JOIN s ON s.cohort_month = c.cohort_month
+""".format(rate=_half_away("c.customers", "s.cohort_size", 4))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first-purchase month of identified customers: how many buy again each later month."""
+    return analytics.customer_cohort_retention(_sales(spark, folder))
+
+
 INVOICE_TOTALS_SQL = """
 WITH ranked AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY invoice_no, source_dataset
