@@ -129,6 +129,7 @@ def curate(clean: DataFrame, priority: str = HISTORY_SOURCE, allocation: str = "
 
 def curate_feeds(raw_feeds: dict[str, DataFrame], priority: str = HISTORY_SOURCE,
                  allocation: str = "per_line") -> Curated:
+    """Curated lines and derived products straight from raw feeds keyed by source tag (lazy)."""
     return curate(clean_lines(raw_feeds), priority, allocation)
 
 

@@ -26,6 +26,7 @@ from tillroll.sources.tables import publish_table, read_table
 
 
 def table(folder: str, name: str) -> str:
+    """Path of the Parquet table `name` in `folder`."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -96,6 +97,7 @@ def category_revenue_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def worst_return_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories ranked by return percentage, worst first, as the sales-returns join counts them; no limit."""
     return reports.worst_return_categories(_sales(spark, folder), _returns(spark, folder), _catalog(spark, folder))
 
 
@@ -132,6 +134,7 @@ LIMIT 10
 
 
 def top_products_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest stored net revenue."""
     return reports.top_products_net_revenue(_sales(spark, folder))
 
 
@@ -166,6 +169,7 @@ LIMIT 10
 
 
 def top_products_return_rate_true_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten sold products by return rate, each sale and return counted once."""
     return reports.top_products_return_rate(_sales(spark, folder), _returns(spark, folder), fanout=False)
 
 
@@ -179,6 +183,7 @@ ORDER BY num_transacciones DESC, country NULLS LAST
 
 
 def country_ticket(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale line count and average line value per country."""
     return reports.country_ticket(_sales(spark, folder))
 
 
@@ -193,6 +198,7 @@ GROUP BY 1
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Identified against unidentified customers: line count, average line value and total gross."""
     return reports.customer_segments(_sales(spark, folder))
 
 
@@ -202,6 +208,7 @@ SELECT CAST(COUNT(DISTINCT product_code) AS BIGINT) AS total_codigos_unicos FROM
 
 
 def distinct_product_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct product codes among the stored sales."""
     return reports.distinct_product_count(_sales(spark, folder))
 
 
@@ -212,6 +219,7 @@ FROM fact_sales s LEFT JOIN catalog_products c ON c.product_code = s.product_cod
 
 
 def join_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored sale with its product's category (NULL for codes the catalog lacks)."""
     return reports.join_catalog(_sales(spark, folder), _catalog(spark, folder))
 
 
@@ -228,6 +236,7 @@ FROM s LEFT JOIN r ON r.product_code = s.product_code
 
 
 def product_sales_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sold product: sale and return row counts, gross and returned value."""
     return reports.product_sales_returns(_sales(spark, folder), _returns(spark, folder))
 
 
@@ -247,6 +256,7 @@ FROM s FULL OUTER JOIN r
 
 
 def daily_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and UTC day: sale lines, units, gross, returned value and net."""
     return analytics.daily_product_revenue(_sales(spark, folder), _returns(spark, folder))
 
 
@@ -261,6 +271,7 @@ FROM m a LEFT JOIN m b
 
 
 def monthly_country_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross and net per country and UTC month, with the previous month's gross."""
     return analytics.monthly_country_revenue(_sales(spark, folder))
 
 
@@ -325,6 +336,7 @@ GROUP BY invoice_no, source_dataset
 
 
 def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per invoice: lines, units, gross, distinct products and its first line's time, customer and country."""
     return analytics.invoice_totals(_sales(spark, folder))
 
 
@@ -339,6 +351,7 @@ WHERE r.customer_id IS NOT NULL AND r.customer_id <> 'UNKNOWN'
 
 
 def unmatched_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns of identified customers with no sale of that product to them at or before the return."""
     return analytics.unmatched_returns(_sales(spark, folder), _returns(spark, folder))
 
 
@@ -354,6 +367,7 @@ FROM j
 
 
 def return_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned value over gross per country, each sale and return counted once."""
     return analytics.return_rate_by_country(_sales(spark, folder), _returns(spark, folder))
 
 
@@ -401,14 +415,17 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct product codes sold."""
     return analytics.approx_distinct_products(_sales(spark, folder))
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct identified customers per country."""
     return analytics.approx_distinct_customers_by_country(_sales(spark, folder))
 
 
 def approx_ticket_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of sale line value per country."""
     return analytics.approx_ticket_quantiles(_sales(spark, folder))
 
 
@@ -422,6 +439,7 @@ LIMIT 20
 
 
 def heavy_hitter_products(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The k products sold in the most units."""
     return analytics.heavy_hitter_products(_sales(spark, folder), k)
 
 
@@ -447,6 +465,7 @@ FROM p, n
 
 
 def product_pair_support(spark: SparkSession, folder: str, min_invoices: int = 50) -> DataFrame:
+    """Product pairs bought together in at least `min_invoices` invoices, with their support."""
     return analytics.product_pair_support(_sales(spark, folder), min_invoices)
 
 

@@ -38,6 +38,7 @@ LINE_COLUMNS = list(cleaning.CLEAN_COLUMNS)
 
 
 def table(folder: str, name: str) -> str:
+    """Path of the Parquet table `name` in `folder`."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -168,6 +169,7 @@ def local_to_utc(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_product_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's delivered product code beside its normalized form (stripped, upper-cased)."""
     std = _standardized(spark, folder)
     return std.select(
         "source_dataset",
@@ -177,6 +179,7 @@ def normalize_product_code(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coerce_numerics(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity and price text beside their exact decimal values (NULL unless a plain finite number)."""
     std = _standardized(spark, folder)
     return std.select(
         "source_dataset",
@@ -188,6 +191,7 @@ def coerce_numerics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_unknown_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered customer id beside its filled form: missing or blank becomes UNKNOWN."""
     std = _standardized(spark, folder)
     return std.select(
         "source_dataset",
@@ -210,22 +214,27 @@ def dedup_by_priority(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated lines with a positive quantity."""
     return revenue.split_sales(_dedup(spark, folder)).select(*LINE_COLUMNS)
 
 
 def split_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated lines with zero or negative quantity, with the returned quantity."""
     return revenue.split_returns(_dedup(spark, folder)).select(*LINE_COLUMNS, "quantity_returned")
 
 
 def valid_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales that pass the price, date and code rules."""
     return revenue.valid_sales(revenue.split_sales(_dedup(spark, folder))).select(*LINE_COLUMNS)
 
 
 def rejected_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales that fail a rule, each with its first failing reason."""
     return revenue.rejected_sales(revenue.split_sales(_dedup(spark, folder))).select(*LINE_COLUMNS, "reason")
 
 
 def invalid_quantity_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated lines whose quantity is not a number, logged with a reason."""
     return revenue.invalid_quantity_log(_dedup(spark, folder)).select(*LINE_COLUMNS, "reason")
 
 
@@ -238,12 +247,14 @@ def _valued_returns(dedup: DataFrame) -> DataFrame:
 
 
 def gross_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid sale valued as quantity times unit price, unrounded."""
     return _valued_sales(_dedup(spark, folder)).select(
         "invoice_no", "product_code", "invoice_date_utc", "source_dataset", "quantity", "unit_price", "gross_revenue"
     )
 
 
 def return_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Every return valued as returned quantity times unit price (a missing price counts as zero)."""
     return _valued_returns(_dedup(spark, folder)).select(
         "invoice_no", "product_code", "invoice_date_utc", "quantity_returned", "unit_price", "return_value",
         "process_day",
@@ -251,6 +262,7 @@ def return_value(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_return_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total return value per product and UTC day."""
     return revenue.daily_return_totals(_valued_returns(_dedup(spark, folder)))
 
 
@@ -269,6 +281,7 @@ def net_revenue_prorated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patch_return_dates(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Returns after netting, undated ones given midnight of the run date and flagged."""
     patched = revenue.patch_return_dates(_valued_returns(_dedup(spark, folder)), run_date)
     return patched.select("invoice_no", "product_code", "invoice_date_utc", "quantity_returned", "return_value",
                           "patched")
@@ -318,15 +331,18 @@ def curate_feeds(spark: SparkSession, folder: str, stage_folder: str | None = No
 
 
 def normalize_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with both code and description, descriptions stripped and upper-cased, for the catalog vote."""
     return catalog.normalize_descriptions(_clean(spark, folder)).select("source_dataset", "product_code",
                                                                         "description")
 
 
 def canonical_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product code's most frequent normalized description (ties to the smallest)."""
     return catalog.canonical_descriptions(catalog.normalize_descriptions(_clean(spark, folder)))
 
 
 def catalog_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Derived catalog rows with defaults for the attributes the feeds lack."""
     return catalog.catalog_defaults(canonical_descriptions(spark, folder))
 
 
@@ -342,10 +358,12 @@ def upsert_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def description_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes delivered with more than one description."""
     return catalog.description_variants(_clean(spark, folder))
 
 
 def uncatalogued_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes sold in the feeds that the catalog lacks, with line counts and canonical name."""
     clean = _clean(spark, folder)
     canonical = catalog.canonical_descriptions(catalog.normalize_descriptions(clean))
     target = spark.read.parquet(table(folder, "catalog_products"))
@@ -353,6 +371,7 @@ def uncatalogued_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_name_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Product codes grouped into families linked, directly or through a chain, by shared descriptions."""
     return families.product_families(catalog.normalize_descriptions(_clean(spark, folder)))
 
 
@@ -360,20 +379,24 @@ def product_name_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines of a run counted by source and reason."""
     dedup = _dedup(spark, folder)
     rejects = revenue.rejected_sales(revenue.split_sales(dedup)).unionByName(revenue.invalid_quantity_log(dedup))
     return profiling.reject_reason_summary(rejects)
 
 
 def feed_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw feed column: missing, blank, unparseable and padded values."""
     return profiling.feed_quality_profile(
         {src: feeds.standardize_columns(df, feeds.FEEDS[src]) for src, df in raw_feeds(spark, folder).items()}
     )
 
 
 def source_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines present in both feeds by business key: how many agree and where they differ."""
     return profiling.source_overlap_report(_clean(spark, folder))
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How late lines land after their invoice time, per feed and lateness band."""
     return profiling.late_arrival_report(_clean(spark, folder))
