@@ -149,6 +149,39 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def customer_purchase_intervals(sales: DataFrame) -> DataFrame:
+    """How often each identified customer comes back: purchase days and the gaps between them.
+
+    One row per customer: distinct UTC days with a sale, the first and last
+    of them, the mean gap in days between consecutive purchase days (the
+    span over the number of gaps, NULL for a single day) and the longest gap.
+
+    Purchase days are deduplicated per (customer, day) with map-side
+    combining before anything is keyed by customer, so the window that finds
+    consecutive days holds one row per purchase day, never a customer's
+    lines, however many lines one customer has.
+    """
+    days = (
+        sales.select(_customer().alias("cid"), utc_day("invoice_date_utc").alias("day"))
+        .filter(F.col("cid").isNotNull() & F.col("day").isNotNull())
+        .distinct()
+    )
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("cid").orderBy("day")))
+    per = days.withColumn("gap", gap).groupBy("cid").agg(
+        F.count(F.lit(1)).alias("purchase_days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.max("gap").alias("max_gap_days"),
+    )
+    span = F.datediff("last_day", "first_day")
+    mean_gap = F.when(F.col("purchase_days") > 1,
+                      ratio(span, F.col("purchase_days") - 1, 4, "decimal(24,4)"))
+    return per.select(
+        F.col("cid").alias("customer_id"), F.col("purchase_days").cast("bigint"), "first_day", "last_day",
+        mean_gap.alias("mean_gap_days"), F.col("max_gap_days").cast("int"),
+    )
+
+
 def invoice_totals(sales: DataFrame) -> DataFrame:
     """Per invoice and source: lines, units, gross, distinct products, and its first line's
     time, customer and country (ties to the smallest product code)."""

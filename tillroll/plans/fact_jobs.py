@@ -320,6 +320,25 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_cohort_retention(_sales(spark, folder))
 
 
+CUSTOMER_PURCHASE_INTERVALS_SQL = """
+WITH d AS (SELECT DISTINCT regexp_replace(customer_id, '\\.0$', '') AS cid, CAST(invoice_date_utc AS DATE) AS day
+           FROM fact_sales
+           WHERE customer_id IS NOT NULL AND customer_id <> 'UNKNOWN' AND invoice_date_utc IS NOT NULL),
+     g AS (SELECT cid, day, date_diff('day', LAG(day) OVER (PARTITION BY cid ORDER BY day), day) AS gap FROM d),
+     p AS (SELECT cid, COUNT(*) AS n, MIN(day) AS first_day, MAX(day) AS last_day, MAX(gap) AS max_gap
+           FROM g GROUP BY cid)
+SELECT cid AS customer_id, CAST(n AS BIGINT) AS purchase_days, first_day, last_day,
+       CASE WHEN n > 1 THEN {mean} END AS mean_gap_days,
+       CAST(max_gap AS INTEGER) AS max_gap_days
+FROM p
+""".format(mean=_half_away("date_diff('day', first_day, last_day)", "(n - 1)", 4))
+
+
+def customer_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per identified customer: purchase days, first and last, mean and longest gap between them."""
+    return analytics.customer_purchase_intervals(_sales(spark, folder))
+
+
 INVOICE_TOTALS_SQL = """
 WITH ranked AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY invoice_no, source_dataset
