@@ -80,3 +80,35 @@ def test_return_rate_by_country_brute_force(spark):
         rate = (v / g).quantize(Decimal("0.0001")) if g else None
         want[c] = (g, v, rate)
     assert got == want
+
+
+def test_product_price_history_orders_prices_by_first_sighting(spark):
+    t = [dt.datetime(2024, 1, d, 9, 0) for d in range(1, 6)]
+    rows = [  # product_code, unit_price, quantity, invoice_date_utc
+        ("A", Decimal("2.50"), 1, t[2]),
+        ("A", Decimal("1.95"), 2, t[0]),
+        ("A", Decimal("2.10"), 3, t[0]),  # same first sighting as 1.95: the lower price comes first
+        ("A", Decimal("1.95"), 4, t[4]),
+        ("A", None, 5, t[1]),
+        ("B", Decimal("9.99"), 1, t[3]),
+        ("B", Decimal("9.99"), 1, t[3]),  # repeated line
+    ]
+    df = spark.createDataFrame(rows, "product_code string, unit_price decimal(12,2), quantity int, "
+                                     "invoice_date_utc timestamp_ntz")
+
+    def order(r):
+        return r[0], r[1] is None, r[1] or 0
+
+    got = sorted((tuple(r) for r in analytics.product_price_history(df).collect()), key=order)
+    groups = defaultdict(list)
+    for code, price, qty, ts in rows:
+        groups[(code, price)].append((qty, ts))
+    per = {k: (min(ts for _, ts in v), max(ts for _, ts in v), len(v), sum(q for q, _ in v))
+           for k, v in groups.items()}
+    want = []
+    for code in {c for c, _ in per}:
+        prices = sorted((p for c, p in per if c == code),
+                        key=lambda p: (per[(code, p)][0], p is None, p if p is not None else 0))
+        for seq, p in enumerate(prices, start=1):
+            want.append((code, p, *per[(code, p)], seq))
+    assert got == sorted(want, key=order)
