@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import codec, packing, shards, word_pieces
+from tillroll.llm import codec, packing, secrets, shards, toxicity, word_pieces
 from tillroll.session import scratch_dir
 
 
@@ -51,3 +51,27 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into as few sequences of 2048 tokens as possible."""
     return packing.pack_documents(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind, and where they stand."""
+    form = ("assign", "access", "hex")
+    return secrets.find_secrets(_documents(spark, folder)).select(
+        "doc_id",
+        *(F.size(kind).cast("bigint").alias(f"n_{kind}") for kind in form),
+        F.sha2(secrets.listed(*form), 256).alias("base_sha256"),
+        secrets.listed(*secrets.KINDS).alias("spans"),
+    )
+
+
+def _bucket(n: int):
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(n))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from four fifths of the labelled ones."""
+    docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    model = toxicity.fit_model(docs, labels.where(_bucket(5) != 0))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", F.coalesce(_bucket(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

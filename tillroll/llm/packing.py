@@ -51,8 +51,8 @@ def fillings(worth: np.ndarray, capacity: int, lengths: np.ndarray) -> dict[int,
     return out
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int, rounds: int = 40,
-                   rate: float = 0.5) -> list[tuple[int, tuple[int, ...]]]:
+def plan_sequences(histogram: dict[int, int], capacity: int, rounds: int = 60,
+                   rate: float = 0.2) -> list[tuple[int, tuple[int, ...]]]:
     """How often to use which filling, so that every piece of the histogram has exactly one place."""
     left = {length: n for length, n in histogram.items() if n > 0}
     plan = [(left.pop(capacity), (capacity,))] if capacity in left else []
@@ -71,11 +71,14 @@ def plan_sequences(histogram: dict[int, int], capacity: int, rounds: int = 40,
             used[items] += share
             for x, n in kinds.items():
                 gained[at[x]] += n * share
+        if done == rounds // 2:  # what the first weights led to is of little use
+            used.clear()
         covered += gained / need
         worth = worth * np.exp(-rate * (covered / covered.mean() - 1) / done**0.5)
         worth /= (worth / lengths).max() * capacity
-    scale = 1 / max(covered.mean(), 1e-9)
-    for items, times in sorted(used.items(), key=lambda x: (-x[1], x[0])):
+    total = sum(times * sum(items) for items, times in used.items())
+    scale = float(need @ lengths) / total
+    for items, times in sorted(used.items(), key=lambda x: (capacity - sum(x[0]), -x[1], x[0])):
         kinds = Counter(items)
         times = min(int(times * scale), *(left.get(x, 0) // n for x, n in kinds.items()))
         if times:
