@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import codec, packing, secrets, shards, toxicity, word_pieces
+from tillroll.llm import codec, near_copies, packing, secrets, shards, toxicity, winnow, word_pieces
 from tillroll.session import scratch_dir
 
 
@@ -75,3 +75,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_documents(docs, model).select(
         "doc_id", F.coalesce(_bucket(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited text, and how alike they are."""
+    return winnow.compare_with_edits(_documents(spark, folder)).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents, by runs of three words and a similarity of 0.85 or more."""
+    return near_copies.near_copies(_documents(spark, folder), words=3, percent=85)

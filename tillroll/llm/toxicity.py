@@ -80,10 +80,11 @@ class Model:
         parts = []
         for start in range(0, len(texts), 256):
             rows, columns = held(*grams(texts[start : start + 256]), ratio)
-            parts.append((rows + start, columns))
+            parts.append(((rows + start).astype(np.int32), columns.astype(np.int32)))
         rows, columns = (np.concatenate(x) for x in zip(*parts, strict=True))
         used, columns = np.unique(columns, return_inverse=True)
-        x, n = ratio[used][columns], len(texts)
+        columns = columns.astype(np.int32)
+        x, n = ratio[used][columns].astype(np.float32), len(texts)
         # Each label counts as much as among all labelled rows.
         weight = np.where(toxic == 1, share / toxic.mean(), (1 - share) / (1 - toxic.mean())) / n
         w, b = np.zeros(len(used)), np.log(share / (1 - share))
@@ -101,7 +102,7 @@ class Model:
         return Model(weights, float(b))
 
 
-def fit_model(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> Model:
+def fit_model(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> Model:
     """A model from `labels` (doc_id, toxic 0 or 1; null labels don't count) and the texts they belong to.
 
     About `sample` rows of each label are used at most, chosen by a hash of
