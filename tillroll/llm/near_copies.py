@@ -16,7 +16,7 @@
 from __future__ import annotations
 
 import hashlib
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ from tillroll.llm.pieces import keyed_texts, slices, texts_of
 from tillroll.operators.components import connected_groups
 from tillroll.session import scratch_dir
 
-# With these, sets at a similarity of 0.85 miss each other in all bands once in 100,000 times.
-BANDS, ROWS = 20, 5
+# Bins in a band, and how often two sets just alike enough may miss each other in all bands.
+ROWS, MISSED = 5, 1e-5
 # Sets that one task compares at once; larger buckets are compared block by block.
 BLOCK = 2048
 
@@ -151,7 +151,20 @@ def walk(ids: np.ndarray, sets: list[bytes], percent: int) -> list[tuple[int, in
     return links
 
 
-def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS, block: int = BLOCK) -> DataFrame:
+def maybe_among(rows: DataFrame, chosen: DataFrame, bits: int = 1 << 24) -> DataFrame:
+    """The rows whose `doc_id` may be among those of `chosen`: all that are, and a few others.
+
+    A key marks one of `bits` bits; so what every executor gets has at most
+    bits / 64 rows, and most rows without a partner are never shuffled.
+    """
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    word, bit = F.shiftright(at, 6), at.bitwiseAND(63).cast("int")
+    marks = chosen.select(word.alias("_word"), F.expr("1L").alias("_one"), bit.alias("_bit"))
+    marks = marks.groupBy("_word").agg(F.expr("bit_or(shiftleft(_one, _bit))").alias("_marks"))
+    return rows.join(F.broadcast(marks), word == F.col("_word")).where(F.getbit("_marks", bit) == 1).select(rows.columns)
+
+
+def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, rows: int = ROWS, block: int = BLOCK) -> DataFrame:
     """`doc_id, n_shingles, component_id, kept`: groups of documents linked, directly or not, by similar word runs.
 
     Two documents are linked if their sets of `words`-word runs have an
@@ -162,6 +175,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, bands: int =
     it is kept and its group is null.
     """
     spark = docs.sparkSession
+    bands = ceil(log(MISSED) / log(1 - (percent / 100) ** rows)) if percent < 100 else 1
     names = ["doc_id", "n_shingles", "same", "bands", "shingles"]
     schema = "doc_id bigint, n_shingles bigint, same binary, bands array<bigint>, shingles binary"
 
@@ -197,6 +211,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, bands: int =
     own = F.pmod(F.xxhash64("first"), F.col("blocks"))
     chosen = chosen.select("first", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
     chosen = chosen.select(F.col("first").alias("doc_id"), "bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    lots = scratch_dir(spark, "lots")
+    chosen.write.parquet(lots)
+    chosen = spark.read.schema("doc_id bigint, bucket bigint, x bigint, y bigint").parquet(lots)
 
     def links(group: pa.Table) -> pa.Table:
         # A repeated key would bring its set twice; one is enough.
@@ -205,7 +222,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, bands: int =
         found = walk(group["doc_id"].to_numpy(), group["shingles"].to_pylist(), percent) if len(at) > 1 else []
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
-    compared = chosen.join(keyed.select("doc_id", "shingles"), "doc_id").groupBy("bucket", "x", "y").applyInArrow(links, "a bigint, b bigint")
+    compared = chosen.join(maybe_among(keyed.select("doc_id", "shingles"), chosen), "doc_id").groupBy("bucket", "x", "y").applyInArrow(links, "a bigint, b bigint")
     groups = connected_groups(compared)
     named = classes.select("same", "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
     named = named.select("same", F.coalesce("group", "first").alias("component_id"))
