@@ -16,8 +16,6 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.pieces import keyed_texts
-
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
@@ -88,21 +86,21 @@ def _random_parts(candidate: Column, least: Column, window: int) -> Column:
     return F.aggregate(F.regexp_extract_all(candidate, F.lit("."), F.lit(0)), start, slide, lambda state: state["spans"])
 
 
-def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, window: int = WINDOW) -> DataFrame:
+def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, window: int = WINDOW, carry: tuple[str, ...] = ()) -> DataFrame:
     """`doc_id, text, assign, access, hex, entropy`: the spans of each kind in every whole text.
 
     Spans are (start, end) in code points, end exclusive, in ascending order.
     Those of one kind don't overlap, those of different kinds may. The
     allow-list applies to the last kind only. A null text reads as empty and
-    has no spans; null keys and repeated rows pass through.
+    has no spans; null keys and repeated rows pass through. Of further columns
+    only those named in `carry` stay.
     """
-    docs = keyed_texts(docs).withColumn("text", F.coalesce("text", F.lit("")))
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *carry)
     text = F.col("text")
     always = lambda match: F.lit(True)
     permitted = lambda match: ~match.rlike("|".join(f"(?:{x})" for x in allowed)) if allowed else F.lit(True)
     found = docs.select(
-        "doc_id",
-        "text",
+        *docs.columns,
         _found(text, ASSIGNED, lambda match: F.length(F.regexp_extract(match, ASSIGNED, 2)) >= 6).alias("assign"),
         _found(text, ACCESS_KEY, always).alias("access"),
         _found(text, HEX, always).alias("hex"),
@@ -117,7 +115,7 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, window: in
         shift = lambda span: F.struct((candidate["start"] + span["start"]).alias("start"), (candidate["start"] + span["end"]).alias("end"))
         return F.transform(_random_parts(value, least, window), shift)
 
-    return found.select("doc_id", "text", "assign", "access", "hex", F.flatten(F.transform("candidates", random_parts)).alias("entropy"))
+    return found.select(*docs.columns, "assign", "access", "hex", F.flatten(F.transform("candidates", random_parts)).alias("entropy"))
 
 
 def listed(*kinds: str) -> Column:
@@ -141,3 +139,13 @@ def masked(mask: str = "<secret>") -> Column:
 
     whole = F.aggregate(spans, start, cut, lambda state: F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
     return F.when(F.size(spans) > 0, whole).otherwise(F.col("text"))
+
+
+def mask_secrets(docs: DataFrame) -> DataFrame:
+    """The same rows and columns with every secret in `text` masked; `n_chars`, if there, follows the new text."""
+    rows = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("_row")), carry=("_row",))
+    rows = rows.select("_row", "text", masked().alias("_masked"))
+    changed = F.col("_masked") != F.col("text")
+    new = {"text": F.col("_masked"), "n_chars": F.length("_masked")}
+    old = lambda name: F.col(f"_row.`{name}`")
+    return rows.select(*(F.when(changed, new[f.name].cast(f.dataType)).otherwise(old(f.name)).alias(f.name) if f.name in new else old(f.name) for f in docs.schema.fields))

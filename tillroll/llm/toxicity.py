@@ -132,3 +132,15 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own.score(texts_of(part.column(1))))], ["doc_id", "score"])
 
     return keyed_texts(docs).mapInArrow(score, "doc_id bigint, score double")
+
+
+def without_toxic(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose text scores below `limit`."""
+    at = docs.columns.index("text")
+
+    def keep(batches):
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(model.score(texts_of(part.column(at))) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
