@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import codec, near_copies, packing, secrets, shards, toxicity, winnow, word_pieces
+from tillroll.llm import codec, language, near_copies, near_vectors, packing, secrets, shards, toxicity, winnow, word_pieces
 from tillroll.session import scratch_dir
 
 
@@ -87,3 +87,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, by runs of three words and a similarity of 0.85 or more."""
     return near_copies.near_copies(_documents(spark, folder), words=3, percent=85)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of all documents, learnt from six sevenths of them."""
+    return language.score_texts(_documents(spark, folder), _bucket(7) == 2)
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of 0.93 or more."""
+    return near_vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))

@@ -66,7 +66,7 @@ class PieceEncoder:
     memory is emptied and filled anew, which costs time, never correctness.
     """
 
-    def __init__(self, path: str, room: int = 600_000):
+    def __init__(self, path: str, room: int = 350_000):
         self.tokenizer = load_tokenizer(path)
         self.room = room
         self.known: dict[str, bytes | None] = {}

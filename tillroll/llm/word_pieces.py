@@ -76,7 +76,7 @@ class PieceCounter:
 class TextCounter:
     """Word, piece and unknown-word counts of texts; counts of pieces of text between spaces are remembered."""
 
-    def __init__(self, ranks: str, room: int = 600_000):
+    def __init__(self, ranks: str, room: int = 350_000):
         with open(ranks, "rb") as f:
             vocabulary = {base64.b64decode(line.split()[0]) for line in f if line.strip()}
         starts = {piece for piece in vocabulary if piece[:1] == b" "}
