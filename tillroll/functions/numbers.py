@@ -42,9 +42,12 @@ def round_half_away(c: Column | str, scale: int, dtype: str) -> Column:
 def ratio(numerator: Column, denominator: Column, scale: int, dtype: str = "decimal(24,4)") -> Column:
     """numerator / denominator rounded once, half away from zero; NULL on a zero denominator.
 
-    Operands are narrowed to decimal(24,2) first so the quotient keeps enough
-    fractional digits for a single correct rounding.
+    Operands that fit decimal(24,2) are divided as such, which leaves the
+    quotient enough fractional digits for a single correct rounding; larger
+    ones keep six digits before the rounding.
     """
-    n = numerator.cast("decimal(24,2)")
-    d = denominator.cast("decimal(24,2)")
-    return F.round(F.try_divide(n, F.when(d != 0, d)), scale).cast(dtype)
+    def divided(kind: str) -> Column:
+        n, d = numerator.try_cast(kind), denominator.try_cast(kind)
+        return F.round(F.try_divide(n, F.when(d != 0, d)), scale).try_cast(dtype)
+
+    return F.coalesce(divided("decimal(24,2)"), divided("decimal(38,2)"))

@@ -2,12 +2,9 @@
 
 Two codes are linked when both have a line with the same normalized
 description; a family is a connected group of linked codes, named after its
-smallest code. Links are never materialized pairwise (a description shared by
-n codes would give n² pairs). Instead the graph stays bipartite, code to
-description, and the smallest code label is propagated across it with two
-grouped minimums per round until no label changes. Each round is a pair of
-map-side-combined aggregations and joins; lineage is cut every round with a
-reliable checkpoint so a lost executor only replays one round.
+smallest code. Links are never listed pairwise (a description shared by n
+codes would give n² pairs): each code is linked to the smallest code of each
+of its descriptions, which joins the same groups.
 """
 
 from __future__ import annotations
@@ -15,37 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_root
+from tillroll.operators.components import connected_groups
 
 
-def product_families(normalized: DataFrame, max_rounds: int = 100) -> DataFrame:
+def product_families(normalized: DataFrame) -> DataFrame:
     """`product_code, group_id, group_size` for every non-empty code.
 
     `group_id` is the smallest code (by code point) reachable through shared
-    descriptions; it does not depend on input order.
+    descriptions, however long the chain; it does not depend on input order.
     """
-    spark = normalized.sparkSession
-    checkpoint_root(spark)
     code = F.col("product_code")
-    edges = (
-        normalized.filter(code.isNotNull() & (F.length(code) > 0))
-        .select("product_code", "description")
-        .distinct()
-        .checkpoint()
-    )
-    labels = edges.select("product_code").distinct().withColumn("label", F.col("product_code")).checkpoint()
-    for _ in range(max_rounds):
-        by_desc = edges.join(labels, "product_code").groupBy("description").agg(F.min("label").alias("label"))
-        by_code = edges.join(by_desc, "description").groupBy("product_code").agg(F.min("label").alias("label"))
-        new = by_code.join(labels.withColumnRenamed("label", "old"), "product_code").select(
-            "product_code", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("moved")
-        ).checkpoint()
-        labels = new.select("product_code", "label")
-        if new.filter("moved").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"product families did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "product_code", F.col("label").alias("group_id"), F.col("group_size").cast("bigint")
+    named = normalized.filter(code.isNotNull() & (F.length(code) > 0)).select("product_code", "description").distinct()
+    # A null description joins nothing; its code stays linked to itself.
+    least = named.groupBy("description").agg(F.min("product_code").alias("least"))
+    links = named.join(least, "description", "left").select("product_code", F.coalesce("least", "product_code").alias("least"))
+    groups = connected_groups(links)
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "group").select(
+        F.col("node").alias("product_code"), F.col("group").alias("group_id"), F.col("group_size").cast("bigint")
     )

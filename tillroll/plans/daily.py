@@ -83,7 +83,7 @@ def load_facts(target: DataFrame, curated_batch: DataFrame, table: FactTable, ru
     conformed = wh.conform_columns(curated_batch, table, run_date, keep_line=True)
     good, bad = wh.quarantine(conformed, table)
     if on_violation == "fail" and not bad.isEmpty():
-        reasons = [r.violation for r in bad.select("violation").distinct().limit(10).collect()]
+        reasons = [r.violation for r in bad.select("violation").distinct().collect()]
         raise ConstraintViolation(f"{table.name}: rows break {', '.join(sorted(reasons))}")
     batch = wh.dedup_keep_last(good.drop("_line"))
     kept = (wh.delete_process_date(target, run_date) if source is None

@@ -72,25 +72,6 @@ def monthly_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_net_revenue(_sales(spark, folder))
 
 
-_CATEGORY_PAIRS = """
-WITH agg AS (
-  SELECT p.category, SUM(s.gross_revenue) AS g, COALESCE(SUM(r.return_value), 0) AS v
-  FROM fact_sales s
-  LEFT JOIN catalog_products p ON p.product_code = s.product_code
-  LEFT JOIN fact_returns r ON r.product_code = s.product_code
-  GROUP BY p.category
-)
-SELECT category,
-       CAST(g AS DECIMAL(24,2)) AS revenue_bruto,
-       CAST(v AS DECIMAL(24,2)) AS valor_devuelto,
-       CASE WHEN g = 0 THEN NULL ELSE {pct} END AS pct_devolucion
-FROM agg
-""".format(pct=_half_away(f"{_cents('v')} * 100", _cents("g"), 2))
-
-CATEGORY_REVENUE_RETURNS_SQL = _CATEGORY_PAIRS + "ORDER BY revenue_bruto DESC NULLS FIRST, category NULLS LAST\n"
-WORST_RETURN_CATEGORIES_SQL = _CATEGORY_PAIRS + "ORDER BY pct_devolucion DESC NULLS FIRST, category NULLS LAST\n"
-
-
 def category_revenue_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Gross, returned value and return % per category, as the sales-returns join counts them."""
     return reports.category_revenue_returns(_sales(spark, folder), _returns(spark, folder), _catalog(spark, folder))
@@ -138,21 +119,6 @@ def top_products_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_products_net_revenue(_sales(spark, folder))
 
 
-TOP_PRODUCTS_RETURN_RATE_SQL = """
-WITH agg AS (
-  SELECT s.product_code, SUM(s.gross_revenue) AS g, COALESCE(SUM(r.return_value), 0) AS v
-  FROM fact_sales s LEFT JOIN fact_returns r ON r.product_code = s.product_code
-  GROUP BY s.product_code
-  HAVING SUM(s.gross_revenue) > 0
-)
-SELECT product_code, CAST(g AS DECIMAL(24,2)) AS revenue_bruto, CAST(v AS DECIMAL(24,2)) AS valor_devuelto,
-       {rate} AS tasa_devolucion
-FROM agg
-ORDER BY tasa_devolucion DESC NULLS FIRST, product_code
-LIMIT 10
-""".format(rate=_half_away(_cents("v"), _cents("g"), 4))
-
-
 def top_products_return_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Top ten sold products by return rate, as the sales-returns join counts it."""
     return reports.top_products_return_rate(_sales(spark, folder), _returns(spark, folder))
