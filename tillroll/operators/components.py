@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_root
+from tillroll.session import written
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -22,9 +22,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
     and links with a null make no difference, but a value must stand in one
     link without nulls to be returned.
     """
-    checkpoint_root(links.sparkSession)
     a, b = (F.col(f"`{name}`") for name in links.columns)
-    edges = links.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("group")).distinct().checkpoint()
+    edges = links.where(a.isNotNull() & b.isNotNull()).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("group")).distinct()
+    # A written table has a known size, so Spark can broadcast the sides of the joins while they are small.
+    edges = written(edges, "edges")
 
     def state(edges):
         # A sum of hashes is the same for the same edges in any order.
@@ -41,6 +42,6 @@ def connected_groups(links: DataFrame) -> DataFrame:
         # To the smaller ones and to myself: my smallest neighbour is in your group.
         least = large.groupBy("node").agg(F.min("group").alias("least"))
         small = large.join(least, "node").select(F.explode(F.array("group", "node")).alias("node"), F.col("least").alias("group"))
-        edges = small.distinct().checkpoint()
+        edges = written(small.distinct(), "edges")
         before, now = now, state(edges)
     return edges.groupBy("node").agg(F.min("group").alias("group"))
