@@ -10,7 +10,6 @@ instead of joined.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -369,14 +368,20 @@ def frequent_itemsets(sales: DataFrame, min_count: int) -> DataFrame:
 
 
 def product_pair_support(sales: DataFrame, min_invoices: int = 50) -> DataFrame:
-    """Unordered product pairs found together in at least `min_invoices` baskets."""
+    """Unordered product pairs found together in at least `min_invoices` baskets.
+
+    Products in fewer baskets than that can't be in such a pair and go first.
+    Then each basket pairs its remaining products, and pairs are counted
+    before they are shuffled.
+    """
+    lines = sales.filter(F.col("product_code").isNotNull()).select("invoice_no", "source_dataset", "product_code").distinct()
     n = baskets(sales).count()
-    pairs = frequent_itemsets(sales, min_invoices).filter(F.size("items") == 2)
-    return pairs.select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"),
-        F.col("freq").alias("invoices"), (F.col("freq") / F.lit(max(n, 1))).cast("double").alias("support"),
+    often = lines.groupBy("product_code").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_invoices)
+    items = baskets(lines.join(often, "product_code", "left_semi")).select(F.array_sort("items").alias("items"))
+    first = items.select("items", F.posexplode("items").alias("at", "product_a"))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    pairs = first.select("product_a", F.explode(later).alias("product_b"))
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("invoices"))
+    return counted.filter(F.col("invoices") >= min_invoices).select(
+        "product_a", "product_b", "invoices", (F.col("invoices") / F.lit(max(n, 1))).cast("double").alias("support")
     )
-
-
-def min_count_for_share(n_baskets: int, share: float) -> int:
-    return max(1, math.ceil(n_baskets * share))

@@ -132,6 +132,21 @@ def net_revenue(valued_sales: DataFrame, totals: DataFrame) -> DataFrame:
     ).drop("daily_return_value", "_net_key")
 
 
+def prorated_net() -> Column:
+    """`gross_revenue` less its share of `daily_return_value`, by its part of `_day_gross`.
+
+    Amounts too large for an exact product take the share as a double, which
+    keeps 15 digits of it, so one absurd price never stops a job.
+    """
+    narrow = lambda name: F.col(name).try_cast("decimal(24,6)")
+    day = F.when(F.col("_day_gross") != 0, F.col("_day_gross"))
+    exact = F.try_divide(F.try_multiply(narrow("daily_return_value"), narrow("gross_revenue")), day.try_cast("decimal(24,6)"))
+    part = (F.col("gross_revenue").cast("double") / day.cast("double")).cast("decimal(20,18)")
+    large = F.try_multiply(F.col("daily_return_value").try_cast("decimal(32,6)"), part)
+    share = F.coalesce(exact.try_cast("decimal(32,6)"), large.try_cast("decimal(32,6)"), F.lit(0))
+    return F.col("gross_revenue").try_cast("decimal(32,6)") - share
+
+
 def net_revenue_prorated(valued_sales: DataFrame, totals: DataFrame) -> DataFrame:
     """Each sale line less its share of the product-day return total, shared by gross.
 
@@ -143,13 +158,7 @@ def net_revenue_prorated(valued_sales: DataFrame, totals: DataFrame) -> DataFram
     day_gross = keyed.groupBy("_net_key").agg(F.sum("gross_revenue").alias("_day_gross"))
     factors = day_gross.join(totals, "_net_key", "inner")
     joined = keyed.join(factors, "_net_key", "left").drop("_net_key")
-    g = F.col("gross_revenue").cast("decimal(24,6)")
-    share = F.when(
-        F.col("_day_gross") != 0,
-        F.col("daily_return_value").cast("decimal(24,6)") * g / F.col("_day_gross").cast("decimal(24,6)"),
-    )
-    net = (g - F.coalesce(share, F.lit(0))).cast("decimal(38,6)")
-    return joined.withColumn("net_revenue", net).drop("_day_gross", "daily_return_value")
+    return joined.withColumn("net_revenue", prorated_net().cast("decimal(38,6)")).drop("_day_gross", "daily_return_value")
 
 
 def patch_return_dates(valued_returns: DataFrame, run_date: dt.date) -> DataFrame:

@@ -269,10 +269,10 @@ def clustered_layout(sales: DataFrame, partitions: int | None = None) -> DataFra
     Range partitioning on (month, product, country) balances tasks even when
     one month holds most rows, and each task's rows come out sorted, so the
     files of a month partition have tight min/max statistics on product and
-    country for Parquet row-group skipping.
+    country for Parquet row-group skipping. Time and id follow as range keys, so
+    a product that one country buys all the time is spread over several tasks.
     """
     n = partitions or int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = with_invoice_month(sales)
-    return keyed.repartitionByRange(n, "invoice_month", "product_code", "country").sortWithinPartitions(
-        "invoice_month", "product_code", "country"
-    )
+    order = ("invoice_month", "product_code", "country", "invoice_date_utc", "sale_id")
+    return keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)

@@ -25,6 +25,7 @@ from tillroll.operators.cleaning import HISTORY_SOURCE, clean_lines, dedup_by_pr
 from tillroll.operators.revenue import (
     _minus,
     net_key,
+    prorated_net,
     return_totals,
     gross_revenue_expr,
     outcome_columns,
@@ -110,12 +111,7 @@ def net_lines(valued: DataFrame, allocation: str = "per_line") -> DataFrame:
         day_gross = keyed.filter(is_sale).groupBy("_net_key").agg(F.sum("gross_revenue").alias("_day_gross"))
         factors = day_gross.join(totals, "_net_key", "inner")
         joined = keyed.join(factors, "_net_key", "left").drop("_net_key")
-        g = F.col("gross_revenue").cast("decimal(24,6)")
-        share = F.when(
-            F.col("_day_gross") != 0,
-            F.col("daily_return_value").cast("decimal(24,6)") * g / F.col("_day_gross").cast("decimal(24,6)"),
-        )
-        net = (g - F.coalesce(share, F.lit(0))).cast("decimal(38,12)")
+        net = prorated_net().cast("decimal(38,12)")
         return joined.withColumn("net_revenue", F.when(is_sale, net)).drop("_day_gross", "daily_return_value")
     raise ValueError(f"unknown allocation {allocation!r}")
 

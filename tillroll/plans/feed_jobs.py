@@ -24,7 +24,7 @@ from tillroll.operators import profiling
 from tillroll.operators.warehouse import conform_columns
 from tillroll.plans import curation
 from tillroll.schemas import SALES_TABLE
-from tillroll.session import scratch_dir
+from tillroll.session import scratch_dir, written
 from tillroll.sources import feeds
 from tillroll.sources.tables import publish_table, read_table
 
@@ -111,15 +111,15 @@ FROM (SELECT 'data_csv' AS source_dataset, CustomerID AS raw_customer_id FROM fe
 
 
 def scan_daily_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily feed as delivered text, unified names, tokens as NULL."""
+    """The daily feed as delivered text, unified names, tokens as NULL, staged as Parquet."""
     raw = feeds.read_feed_parquet(spark, table(folder, DAILY_TABLE))
-    return feeds.scan_feed(raw, feeds.DAILY_FEED).select(*SCAN_COLUMNS)
+    return written(feeds.scan_feed(raw, feeds.DAILY_FEED).select(*SCAN_COLUMNS), "raw-daily")
 
 
 def scan_history_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The history feed as delivered text, unified names, tokens as NULL."""
+    """The history feed as delivered text, unified names, tokens as NULL, staged as Parquet."""
     raw = feeds.read_feed_parquet(spark, table(folder, HISTORY_TABLE))
-    return feeds.scan_feed(raw, feeds.HISTORY_FEED).select(*SCAN_COLUMNS)
+    return written(feeds.scan_feed(raw, feeds.HISTORY_FEED).select(*SCAN_COLUMNS), "raw-history")
 
 
 def extract_feeds(spark: SparkSession, folder: str, stage_folder: str | None = None) -> DataFrame:
@@ -352,9 +352,9 @@ def dedup_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The product dimension after a type-1 upsert of the feed-derived catalog."""
+    """The product dimension after a type-1 upsert of the feed-derived catalog, published in one write."""
     target = spark.read.parquet(table(folder, "catalog_products"))
-    return catalog.upsert_catalog(target, dedup_catalog(spark, folder))
+    return written(catalog.upsert_catalog(target, dedup_catalog(spark, folder)), "products")
 
 
 def description_variants(spark: SparkSession, folder: str) -> DataFrame:

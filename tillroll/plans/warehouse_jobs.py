@@ -115,18 +115,22 @@ def assign_row_ids(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT
 
 
 def idempotent_load(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Stored sales after deleting the run date and upserting the run's sales.
+    """Stored sales after deleting the run date and upserting the run's sales, published as one write.
 
     The curation is staged first, as the daily job does, so the emptiness
     check and the load read staged files instead of curating twice.
     """
-    target = spark.read.parquet(table(folder, "fact_sales"))
-    staged = curation.stage_curated(_curated(spark, folder), scratch_dir(spark, "curated"))
-    return daily.load_facts(target, staged.sales, SALES_TABLE, run_date).table
+    store = _seeded(spark, folder)
+    staged = curation.stage_curated(_curated(spark, folder), f"{store.root}/_staging")
+    load = daily.load_facts(store.read("sales"), staged.sales, SALES_TABLE, run_date)
+    if load.changed:
+        store.publish("sales", load.table)
+    return store.read("sales")
 
 
 def rejected_log(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """The reject log for one run: rejected sales, unparseable quantities and load-time quarantines."""
+    """The stored reject log with one run's rejected sales, unparseable quantities and load-time quarantines."""
+    store = _seeded(spark, folder)
     cur = _curated(spark, folder)
     _, bad_sales = _sales_batch(spark, folder, run_date)
     patched = revenue.patch_return_dates(cur.returns, run_date)
@@ -134,6 +138,6 @@ def rejected_log(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_R
     _, bad_returns = wh.quarantine(conformed, daily.RETURNS_TABLE)
     entries = (wh.reject_entries(cur.rejects).unionByName(wh.reject_entries(bad_sales))
                .unionByName(wh.reject_entries(bad_returns)))
-    empty = spark.createDataFrame([], daily.REJECTED)
-    return wh.rejected_log(empty, entries, run_date, RUN_TIME)
+    store.publish("rejected_records", wh.rejected_log(store.read("rejected_records"), entries, run_date, RUN_TIME))
+    return store.read("rejected_records")
 
