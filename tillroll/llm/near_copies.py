@@ -10,7 +10,8 @@
 3. Sketches that agree in all bins of a band meet in a bucket. There the full
    sets decide. Walking from each set to those not reached yet finds the linked
    groups of a bucket without listing its pairs.
-4. The links that the walks used are joined to groups over all buckets.
+4. The links that the walks used are joined to groups over all buckets. A few
+   bands go first: later buckets within one group need no comparison.
 """
 
 from __future__ import annotations
@@ -25,10 +26,12 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.pieces import keyed_texts, slices, texts_of
 from tillroll.operators.components import connected_groups
-from tillroll.session import scratch_dir
+from tillroll.session import written
 
 # Bins in a band, and how often two sets just alike enough may miss each other in all bands.
 ROWS, MISSED = 5, 1e-5
+# Bands whose buckets are compared first.
+EARLY = 3
 # Sets that one task compares at once; larger buckets are compared block by block.
 BLOCK = 2048
 
@@ -115,11 +118,11 @@ def unpacked(data: list[bytes]) -> np.ndarray:
 
 
 def walk(ids: np.ndarray, sets: list[bytes], percent: int) -> list[tuple[int, int]]:
-    """Links that join all sets of which a chain of similar ones leads to another; each was checked on the full sets."""
+    """(first, other) for all sets to which a chain of similar ones leads from the first; full sets decide each step."""
     sizes = np.array([len(x) // 6 for x in sets])
     _, shingles = np.unique(unpacked(sets), return_inverse=True)
-    first = np.cumsum(sizes) - sizes
-    mine = [shingles[a : a + n] for a, n in zip(first, sizes, strict=True)]
+    starts = np.cumsum(sizes) - sizes
+    mine = [shingles[a : a + n] for a, n in zip(starts, sizes, strict=True)]
     # The sets not reached yet, and their shingles side by side.
     left = np.arange(len(ids))
     owner, held = np.repeat(left, sizes), shingles
@@ -129,7 +132,7 @@ def walk(ids: np.ndarray, sets: list[bytes], percent: int) -> list[tuple[int, in
         if queue:
             at = queue.pop()
         else:
-            at = int(left[0])
+            at = first = int(left[0])
             left = left[1:]
             keep = owner != at
             owner, held = owner[keep], held[keep]
@@ -141,7 +144,7 @@ def walk(ids: np.ndarray, sets: list[bytes], percent: int) -> list[tuple[int, in
         near = 100 * shared >= percent * (sizes[left] + sizes[at] - shared)
         if near.any():
             found = left[near]
-            links += [(int(ids[at]), int(ids[x])) for x in found]
+            links += [(int(ids[first]), int(ids[x])) for x in found]
             queue += found.tolist()
             left = left[~near]
             reached = np.zeros(len(ids), bool)
@@ -164,6 +167,45 @@ def maybe_among(rows: DataFrame, chosen: DataFrame, bits: int = 1 << 24) -> Data
     return rows.join(F.broadcast(marks), word == F.col("_word")).where(F.getbit("_marks", bit) == 1).select(rows.columns)
 
 
+def bucket_links(docs: DataFrame, members: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+    """`a, b`: links that join all similar sets which meet in a bucket of `members` (first, bucket, group).
+
+    Buckets whose members all have the same group already are left out. Full
+    sets are made anew from the texts that take part, which costs less than to
+    store those of all texts.
+    """
+    # Bands often gather the very same documents; one bucket of each such lot is enough.
+    lots = members.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("first").alias("least"),
+        F.sum(F.xxhash64("first").cast("decimal(38,0)")).alias("sum"),
+        (F.min("group") < F.max("group")).alias("open"),
+    )
+    lots = lots.where("open").groupBy("n", "least", "sum").agg(F.min("bucket").alias("bucket"))
+    chosen = members.join(lots.select("bucket", F.ceil(F.col("n") / block).alias("blocks")), "bucket")
+    # Of a bucket in several blocks, any two blocks meet in one task.
+    own = F.pmod(F.xxhash64("first"), F.col("blocks"))
+    chosen = chosen.select("first", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
+    chosen = chosen.select(F.col("first").alias("doc_id"), "bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    chosen = written(chosen, "lots")
+
+    def sets(batches):
+        for batch in batches:
+            for part in slices(batch):
+                found = [packed(x) for x in shingle_sets(texts_of(part.column(1)), words)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["doc_id", "shingles"])
+
+    def links(group: pa.Table) -> pa.Table:
+        # A repeated key would bring its set twice; one is enough.
+        _, at = np.unique(group["doc_id"].to_numpy(), return_index=True)
+        group = group.take(at)
+        found = walk(group["doc_id"].to_numpy(), group["shingles"].to_pylist(), percent) if len(at) > 1 else []
+        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+
+    texts = maybe_among(keyed_texts(docs), chosen).mapInArrow(sets, "doc_id bigint, shingles binary")
+    return chosen.join(texts, "doc_id").groupBy("bucket", "x", "y").applyInArrow(links, "a bigint, b bigint")
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, rows: int = ROWS, block: int = BLOCK) -> DataFrame:
     """`doc_id, n_shingles, component_id, kept`: groups of documents linked, directly or not, by similar word runs.
 
@@ -176,55 +218,32 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, rows: int =
     """
     spark = docs.sparkSession
     bands = ceil(log(MISSED) / log(1 - (percent / 100) ** rows)) if percent < 100 else 1
-    names = ["doc_id", "n_shingles", "same", "bands", "shingles"]
-    schema = "doc_id bigint, n_shingles bigint, same binary, bands array<bigint>, shingles binary"
+    schema = "doc_id bigint, n_shingles bigint, same binary, bands array<bigint>"
 
-    def sets(batches):
+    def sketches(batches):
         for batch in batches:
             for part in slices(batch):
                 found = shingle_sets(texts_of(part.column(1)), words)
-                raw = [packed(x) for x in found]
                 columns = [
                     part.column(0),
                     pa.array([len(x) for x in found], pa.int64()),
-                    pa.array([hashlib.blake2b(x, digest_size=16).digest() if x else None for x in raw], pa.binary()),
+                    pa.array([hashlib.blake2b(packed(x), digest_size=16).digest() if len(x) else None for x in found], pa.binary()),
                     pa.array([band_hashes(sketch(x, bands * rows), bands, rows) if len(x) else None for x in found], pa.list_(pa.int64())),
-                    pa.array(raw, pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names)
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "same", "bands"])
 
-    folder = scratch_dir(spark, "shingles")
-    keyed_texts(docs).mapInArrow(sets, schema).write.parquet(folder)
-    table = spark.read.schema(schema).parquet(folder)
+    table = written(keyed_texts(docs).mapInArrow(sketches, schema), "sketches")
     keyed = table.where(F.col("doc_id").isNotNull() & F.col("same").isNotNull())
     classes = keyed.groupBy("same").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
-    members = scratch_dir(spark, "buckets")
-    classes.select("first", F.explode("bands").alias("bucket")).write.parquet(members)
-    members = spark.read.schema("first bigint, bucket bigint").parquet(members)
-    # Bands often gather the very same documents; one bucket of each such lot is enough.
-    lots = members.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.min("first").alias("least"), F.sum(F.xxhash64("first").cast("decimal(38,0)")).alias("sum")
-    )
-    lots = lots.where("n > 1").groupBy("n", "least", "sum").agg(F.min("bucket").alias("bucket")).select("bucket", F.ceil(F.col("n") / block).alias("blocks"))
-    chosen = members.join(lots, "bucket")
-    # Of a bucket in several blocks, any two blocks meet in one task.
-    own = F.pmod(F.xxhash64("first"), F.col("blocks"))
-    chosen = chosen.select("first", "bucket", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
-    chosen = chosen.select(F.col("first").alias("doc_id"), "bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-    lots = scratch_dir(spark, "lots")
-    chosen.write.parquet(lots)
-    chosen = spark.read.schema("doc_id bigint, bucket bigint, x bigint, y bigint").parquet(lots)
-
-    def links(group: pa.Table) -> pa.Table:
-        # A repeated key would bring its set twice; one is enough.
-        _, at = np.unique(group["doc_id"].to_numpy(), return_index=True)
-        group = group.take(at)
-        found = walk(group["doc_id"].to_numpy(), group["shingles"].to_pylist(), percent) if len(at) > 1 else []
-        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
-
-    compared = chosen.join(maybe_among(keyed.select("doc_id", "shingles"), chosen), "doc_id").groupBy("bucket", "x", "y").applyInArrow(links, "a bigint, b bigint")
-    groups = connected_groups(compared)
-    named = classes.select("same", "first").join(groups.withColumnRenamed("node", "first"), "first", "left")
+    members = written(classes.select("first", F.posexplode("bands").alias("band", "bucket")), "buckets")
+    # A few bands find most links. In the others, a bucket whose members are all linked with the same text adds none.
+    early = members.where(F.col("band") < EARLY).withColumn("group", F.col("first"))
+    links = written(bucket_links(docs, early, words, percent, block), "links")
+    known = links.union(links.select("a", "a")).groupBy(F.col("b").alias("first")).agg(F.min("a").alias("group"))
+    late = members.where(F.col("band") >= EARLY).join(known, "first", "left")
+    late = late.select("first", "bucket", F.coalesce("group", "first").alias("group"))
+    groups = connected_groups(links.union(bucket_links(docs, late, words, percent, block))).withColumnRenamed("node", "first")
+    named = classes.select("same", "first").join(groups, "first", "left")
     named = named.select("same", F.coalesce("group", "first").alias("component_id"))
     out = table.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("same")).alias("same")).join(named, "same", "left")
     return out.select(
