@@ -20,13 +20,12 @@ from tillroll.llm.pieces import keyed_texts, slices, texts_of
 SIZES, BUCKETS = (4, 6), 1 << 20
 
 
-def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, bucket) of every n-gram; letter case and the kind of white space make no difference."""
-    joined = [" " + " ".join(text.lower().split()) + " " for text in texts]
-    sizes = np.array([len(x) for x in joined])
-    codes = np.frombuffer("".join(joined).encode("utf-32-le", "replace"), np.uint32)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
-    owners, buckets = [], []
+def _grams(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(part number, bucket) of every n-gram."""
+    sizes = np.array([len(x) for x in parts])
+    codes = np.frombuffer("".join(parts).encode("utf-32-le", "replace"), np.uint32)
+    owner = np.repeat(np.arange(len(parts), dtype=np.int32), sizes)
+    owners, buckets = [np.zeros(0, np.int32)], [np.zeros(0, np.uint32)]
     with np.errstate(over="ignore"):
         for n in SIZES:
             if len(codes) < n:
@@ -38,15 +37,34 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             whole = owner[: len(h)] == owner[n - 1 :]
             owners.append(owner[: len(h)][whole])
             buckets.append((h * np.uint32(0x85EBCA6B) >> np.uint32(12))[whole])
-    if not owners:
-        return np.zeros(0, np.int32), np.zeros(0, np.uint32)
     return np.concatenate(owners), np.concatenate(buckets)
 
 
-def held(owners: np.ndarray, buckets: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose weight isn't 0, each once."""
-    some = weights[buckets] != 0
-    pairs = np.unique(owners[some].astype(np.int64) * BUCKETS + buckets[some])
+def held(texts: list[str], weights: np.ndarray, room: int = 1 << 18) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, bucket) of the n-grams whose weight isn't 0, each once; letter case and the kind of white space make no difference.
+
+    About `room` characters are worked on at a time. Longer texts are cut into
+    parts that overlap, so that no n-gram is lost.
+    """
+    found, numbers, parts, size = [np.zeros(0, np.int64)], [], [], 0
+
+    def add():
+        owners, buckets = _grams(parts)
+        some = weights[buckets] != 0
+        found.append(np.unique(np.array(numbers, np.int64)[owners[some]] * BUCKETS + buckets[some]))
+
+    for i, text in enumerate(texts):
+        text = " " + " ".join(text.lower().split()) + " "
+        for start in range(0, len(text), room):
+            numbers.append(i)
+            parts.append(text[start : start + room + max(SIZES) - 1])
+            size += len(parts[-1])
+            if size >= room:
+                add()
+                numbers, parts, size = [], [], 0
+    if parts:
+        add()
+    pairs = np.unique(np.concatenate(found))
     return pairs // BUCKETS, pairs % BUCKETS
 
 
@@ -57,7 +75,7 @@ class Model:
         self.weights, self.constant = weights, constant
 
     def score(self, texts: list[str]) -> np.ndarray:
-        rows, columns = held(*grams(texts), self.weights)
+        rows, columns = held(texts, self.weights)
         z = self.constant + np.bincount(rows, self.weights[columns], len(texts))
         return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
@@ -71,7 +89,7 @@ class Model:
             return Model(np.zeros(BUCKETS, np.float32), 40.0 if len(texts) and toxic.all() else -40.0)
         counts = np.zeros((2, BUCKETS))
         for start in range(0, len(texts), 256):
-            rows, columns = held(*grams(texts[start : start + 256]), np.ones(BUCKETS, np.int8))
+            rows, columns = held(texts[start : start + 256], np.ones(BUCKETS, np.int8))
             for label in (0, 1):
                 counts[label] += np.bincount(columns[toxic[start + rows] == label], minlength=BUCKETS)
         clean, bad = counts + 0.5
@@ -79,7 +97,7 @@ class Model:
         ratio[np.abs(ratio) < least * np.sqrt(1 / bad + 1 / clean)] = 0
         parts = []
         for start in range(0, len(texts), 256):
-            rows, columns = held(*grams(texts[start : start + 256]), ratio)
+            rows, columns = held(texts[start : start + 256], ratio)
             parts.append(((rows + start).astype(np.int32), columns.astype(np.int32)))
         rows, columns = (np.concatenate(x) for x in zip(*parts, strict=True))
         used, columns = np.unique(columns, return_inverse=True)
