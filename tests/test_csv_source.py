@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from tillroll.operators.cleaning import clean_lines
+from tillroll.plans import curation
 from tillroll.sources.feeds import DAILY_FEED, HISTORY_FEED, read_feed_csv, scan_feed
 
 DAILY_CSV = (
@@ -59,3 +60,28 @@ def test_csv_feeds_clean_together(spark):
     assert str(rows["536365"].invoice_date_utc) == "2010-12-01 08:26:00"
     assert rows["489434"].country is None
     assert str(rows["489434"].invoice_date_utc) == "2009-12-01 07:45:00"
+
+
+def test_files_bind_by_their_own_header(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    for name, text in (("a b.csv", "InvoiceNo,StockCode,Quantity\n1,111,5\n"), ("c.csv", "StockCode,InvoiceNo,Quantity,Country\n222,2,6,Spain\n")):
+        with open(os.path.join(folder, name), "w", encoding="latin-1") as f:
+            f.write(text)
+    rows = scan_feed(read_feed_csv(spark, folder, DAILY_FEED), DAILY_FEED).collect()
+    assert sorted((r.invoice_no, r.product_code, r.quantity, r.country) for r in rows) == [
+        ("1", "111", "5", None), ("2", "222", "6", "Spain")]
+
+
+def test_row_with_too_many_fields_is_rejected_whole(spark):
+    # Made-up lines: one with an unquoted comma, one cut short, one with a quoted comma and a quoted line end.
+    head = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+    bad = 'C1,22633,MUG, "LARGE",6,1/12/2010 8:26,2.55,17850,Spain'
+    text = f'{head}\n{bad}\n2,22633,SHORT,7\n3,22633,"A, B,\nC",8,1/12/2010 8:26,2.55,17850,Spain\n'
+    raw = read_feed_csv(spark, write(text), DAILY_FEED)
+    rows = {r.invoice_no: r for r in scan_feed(raw, DAILY_FEED).collect()}
+    assert set(rows) == {bad, "2", "3"}
+    assert rows[bad].product_code is None and rows[bad].country is None
+    assert rows["2"].quantity == "7" and rows["2"].country is None
+    assert rows["3"].description == "A, B,\nC" and rows["3"].country == "Spain"
+    rejects = curation.curate_feeds({"data_csv": raw}).rejects.collect()
+    assert bad in [r.invoice_no for r in rejects]

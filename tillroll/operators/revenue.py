@@ -124,7 +124,7 @@ def net_revenue(valued_sales: DataFrame, totals: DataFrame) -> DataFrame:
     """Each sale line less its whole product-day return total (not shared).
 
     Returns on a product-day with no sale are never subtracted. The result may
-    be negative.
+    be negative. Lines without a gross value, as returns and rejects are, get NULL.
     """
     joined = valued_sales.withColumn("_net_key", net_key()).join(totals, "_net_key", "left")
     return joined.withColumn(
@@ -155,7 +155,8 @@ def net_revenue_prorated(valued_sales: DataFrame, totals: DataFrame) -> DataFram
     task. When the day's gross sums to zero or NULL, lines bear nothing.
     """
     keyed = valued_sales.withColumn("_net_key", net_key())
-    day_gross = keyed.groupBy("_net_key").agg(F.sum("gross_revenue").alias("_day_gross"))
+    sold = keyed.filter(F.col("gross_revenue").isNotNull())
+    day_gross = sold.groupBy("_net_key").agg(F.sum("gross_revenue").alias("_day_gross"))
     factors = day_gross.join(totals, "_net_key", "inner")
     joined = keyed.join(factors, "_net_key", "left").drop("_net_key")
     return joined.withColumn("net_revenue", prorated_net().cast("decimal(38,6)")).drop("_day_gross", "daily_return_value")

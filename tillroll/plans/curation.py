@@ -23,12 +23,11 @@ from tillroll.functions.dates import utc_day
 from tillroll.operators.catalog import canonical_descriptions, normalize_descriptions
 from tillroll.operators.cleaning import HISTORY_SOURCE, clean_lines, dedup_by_priority
 from tillroll.operators.revenue import (
-    _minus,
-    net_key,
-    prorated_net,
-    return_totals,
     gross_revenue_expr,
+    net_revenue,
+    net_revenue_prorated,
     outcome_columns,
+    return_totals,
     return_value_expr,
 )
 from tillroll.sources.feeds import FEEDS, read_feed_csv, read_feed_parquet
@@ -101,18 +100,10 @@ def net_lines(valued: DataFrame, allocation: str = "per_line") -> DataFrame:
     line of that day; `prorated` shares it in proportion to gross.
     """
     totals = return_totals(valued.filter(F.col("outcome") == "return"))
-    is_sale = F.col("outcome") == "sale"
-    keyed = valued.withColumn("_net_key", net_key())
     if allocation == "per_line":
-        joined = keyed.join(totals, "_net_key", "left").drop("_net_key")
-        net = _minus(F.col("gross_revenue"), F.coalesce("daily_return_value", F.lit(0)))
-        return joined.withColumn("net_revenue", F.when(is_sale, net)).drop("daily_return_value")
+        return net_revenue(valued, totals)
     if allocation == "prorated":
-        day_gross = keyed.filter(is_sale).groupBy("_net_key").agg(F.sum("gross_revenue").alias("_day_gross"))
-        factors = day_gross.join(totals, "_net_key", "inner")
-        joined = keyed.join(factors, "_net_key", "left").drop("_net_key")
-        net = prorated_net().cast("decimal(38,12)")
-        return joined.withColumn("net_revenue", F.when(is_sale, net)).drop("_day_gross", "daily_return_value")
+        return net_revenue_prorated(valued, totals).withColumn("net_revenue", F.col("net_revenue").cast("decimal(38,12)"))
     raise ValueError(f"unknown allocation {allocation!r}")
 
 

@@ -14,9 +14,12 @@ the files happen to be split into tasks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.dates import DAY_FIRST, ISO
 from tillroll.functions.text import null_if_missing
@@ -114,30 +117,42 @@ def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
     ))
 
 
+def _files_by_header(spark: SparkSession, path: str, options: dict) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files of `path`, grouped by their header."""
+    found: dict[tuple[str, ...], list[str]] = {}
+    for url in sorted(spark.read.options(**options).csv(path).inputFiles()):
+        file = unquote(url)
+        found.setdefault(tuple(spark.read.options(**options).csv(file).columns), []).append(file)
+    return found
+
+
 def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
     """A feed as delivered: CSV with a header, every column read as text.
 
     Doubled quotes, quoted commas and quoted newlines stay inside the field.
-    Columns bind by header name; nothing is inferred.
+    Columns bind by the header of their own file; nothing is inferred. A row
+    with more fields than its header, such as one with an unquoted comma, can't
+    be told apart into fields: its whole text is kept as the invoice number and
+    all else is NULL, so it is rejected later and can be looked up in the log.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("encoding", spec.encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", spec.multiline)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return spread(df.withColumn(
-        "src_row",
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("pos"),
-        ),
-    ))
+    options = {"header": True, "encoding": spec.encoding, "quote": '"', "escape": '"', "multiLine": spec.multiline,
+               "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line"}
+    parts = []
+    for header, files in _files_by_header(spark, path, options).items():
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in (*header, "_line")])
+        # Spark keeps the text of rows that have too few or too many fields; commas inside quoted fields don't count.
+        commas = F.length(F.regexp_replace(F.regexp_replace("_line", '(^|,)"(?:[^"]++|"")*+"', "$1"), "[^,]", ""))
+        too_long = F.coalesce(commas >= len(header), F.lit(False))
+        invoice = next((c for c in header if spec.header_map.get(c) == "invoice_no"), header[0])
+        parts.append(spark.read.options(**options).schema(schema).csv(files).select(
+            *[F.when(~too_long, F.col(f"`{c}`")).otherwise(F.col("_line") if c == invoice else None).alias(c) for c in header],
+            F.struct(
+                F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("pos"),
+            ).alias("src_row"),
+        ))
+    return spread(reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts))
 
 
 def standardize_columns(df: DataFrame, spec: FeedSpec) -> DataFrame:
