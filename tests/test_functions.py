@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import DAY_FIRST, ISO, local_to_utc, parse_wall_clock
+from tillroll.functions.dates import DAY_FIRST, ISO, local_to_utc, ntz_literal, parse_wall_clock, seconds_between, utc_of_instant
 from tillroll.functions.numbers import to_decimal
 from tillroll.functions.text import MISSING_TOKENS, fill_unknown, normalize_code, null_if_missing
 
@@ -69,3 +69,17 @@ def test_decimals(spark):
     got = one_col(spark, vals, lambda c: to_decimal(c, "decimal(16,6)"))
     assert got == [Decimal("6"), Decimal("-2"), Decimal("0.001"), Decimal("2.5"), Decimal("12"), None, None, None,
                    None, None, None, None, Decimal("3"), Decimal("0.5"), None]
+
+
+def test_instants_read_the_same_in_any_session_zone(spark):
+    # 01:30 London time came twice on 30 October 2022; the second was 01:30 UTC.
+    df = spark.range(1).select(F.timestamp_micros(F.lit(1667093400500000)).alias("landed"))
+    start = ntz_literal(dt.datetime(2022, 9, 30, 1, 30))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Europe/London", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = df.select(utc_of_instant("landed").cast("string"), seconds_between(start, utc_of_instant("landed"))).first()
+            assert tuple(row) == ("2022-10-30 01:30:00.5", Decimal("2592000.5")), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

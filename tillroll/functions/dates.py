@@ -101,6 +101,17 @@ def ntz_literal(value: dt.datetime | dt.date) -> Column:
     return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def utc_of_instant(instant: Column | str) -> Column:
+    """UTC time (as TIMESTAMP_NTZ) of an instant; the session's time zone plays no part, not even in an hour that it repeats."""
+    seconds = (F.unix_micros(col_of(instant)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return ntz_literal(dt.date(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds, with their fraction, from one TIMESTAMP_NTZ to another."""
+    return (col_of(end) - col_of(start)).cast("interval second").cast("decimal(18,6)")
+
+
 def utc_day(ts: Column | str) -> Column:
     """Calendar date of a zone-less UTC timestamp."""
     return col_of(ts).cast("date")

@@ -20,18 +20,6 @@ from tillroll.functions.numbers import ratio
 MONEY = "decimal(24,2)"
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on keys where NULL matches NULL, keeping one copy of each key column."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    joined = left.join(r, cond, how)
-    return joined.select(
-        *[F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) if how in ("full", "right") else F.col(k) for k in keys],
-        *[c for c in left.columns if c not in keys],
-        *[c for c in right.columns if c not in keys],
-    )
-
-
 def daily_product_revenue(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """Per product and UTC day: sale lines, units, gross, returned value and net.
 
@@ -62,10 +50,9 @@ def monthly_country_revenue(sales: DataFrame) -> DataFrame:
     per = sales.groupBy("country", month_start("invoice_date_utc").alias("month")).agg(
         F.sum("gross_revenue").cast(MONEY).alias("gross"), F.sum("net_revenue").cast(MONEY).alias("net")
     )
-    prev = per.select("country", F.add_months("month", 1).alias("month"), F.col("gross").alias("prev_gross"))
-    return _null_safe_join(per, prev, ["country", "month"], "left").select(
-        "country", "month", "gross", "net", "prev_gross"
-    )
+    before = Window.partitionBy("country").orderBy("month")  # one row per month
+    follows = F.lag("month").over(before) == F.add_months("month", -1)
+    return per.select("country", "month", "gross", "net", F.when(follows, F.lag("gross").over(before)).alias("prev_gross"))
 
 
 def _customer(c: str = "customer_id"):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import parse_wall_clock
+from tillroll.functions.dates import parse_wall_clock, seconds_between, utc_of_instant
 from tillroll.functions.numbers import PRICE_TYPE, QUANTITY_TYPE, to_decimal
 from tillroll.functions.text import is_blank, is_padded, null_if_missing, strip_ws
 from tillroll.schemas import BUSINESS_KEY
@@ -131,8 +131,7 @@ def late_arrival_report(clean: DataFrame) -> DataFrame:
     whole 24-hour days: under 1, 1-7, 8-30, over 30 (negative lags count as
     same day).
     """
-    landed_utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("landed_at").cast("timestamp_ntz"))
-    lag = F.timestamp_diff("SECOND", F.col("invoice_date_utc"), landed_utc)
+    lag = seconds_between("invoice_date_utc", utc_of_instant("landed_at")).cast("bigint")
     days = F.floor(lag / DAY)
     band = (
         F.when(days < 1, "same_day").when(days <= 7, "1_7_days").when(days <= 30, "8_30_days")

@@ -87,10 +87,6 @@ class FactTable:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    @property
-    def data_columns(self) -> list[str]:
-        return [c for c in self.columns if c != self.id_column]
-
 
 _WIDTHS = {
     "invoice_no": 50,

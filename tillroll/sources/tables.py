@@ -99,7 +99,7 @@ def read_table(spark: SparkSession, table_path: str, schema: T.StructType | None
 
 
 def publish_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None,
-                  sort_within: list[str] | None = None, version: int | None = None) -> str:
+                  version: int | None = None) -> str:
     """Write `df` as a new version of a table in a single job; return its path.
 
     The new version becomes visible only once the write has fully committed.
@@ -120,8 +120,6 @@ def publish_table(df: DataFrame, table_path: str, partition_by: list[str] | None
         path = version_path(table_path, version)
         if same:
             path = f"{path}_{uuid.uuid4().hex[:8]}"
-    if sort_within:
-        df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
