@@ -26,11 +26,13 @@ CLUSTER, CENTRES, DEGREE, RECALL = 1024, 4096, 24, 0.99
 
 def pruned_graph(x: np.ndarray, degree: int = DEGREE) -> list[np.ndarray]:
     """Neighbours of each unit vector: near ones, leaving out those that a chosen one is much nearer to."""
-    n, near = len(x), x.astype(np.float32) @ x.T.astype(np.float32)
+    n, x = len(x), x.astype(np.float32)
     far = np.random.default_rng(0).integers(0, n, (n, 8))  # some from anywhere tie the clumps together
     out: list[set[int]] = [set() for _ in range(n)]
     for i in range(n):
-        row = near[i]
+        if i % 256 == 0:
+            near = x[i : i + 256] @ x.T  # a block at a time, so memory grows with the cluster and not with its square
+        row = near[i % 256]
         some = np.argpartition(-row, min(2 * degree, n - 1))[: 2 * degree]
         left = np.unique(np.concatenate([some, far[i]]))
         left = left[left != i]
@@ -42,7 +44,7 @@ def pruned_graph(x: np.ndarray, degree: int = DEGREE) -> list[np.ndarray]:
             out[i].add(best)
             out[best].add(i)
             left = left[1:]
-            left = left[1.2 * (1 - near[best, left]) > 1 - row[left]]
+            left = left[1.2 * (1 - x[left] @ x[best]) > 1 - row[left]]
     return [np.array(sorted(s), np.int64) for s in out]
 
 
