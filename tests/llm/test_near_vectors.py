@@ -8,7 +8,7 @@ from tillroll.llm import near_vectors
 
 
 def test_links_and_groups_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_vectors, "CLUSTER", 100)
+    monkeypatch.setattr(near_vectors, "BLOCK", 100)
     r = np.random.default_rng(1)
     centres = r.normal(size=(60, 16))
     x = np.repeat(centres, 10, 0) + r.normal(size=(600, 16)) * 0.15
@@ -23,18 +23,31 @@ def test_links_and_groups_equal_all_pairs(spark, monkeypatch):
     linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels)
     np.fill_diagonal(linked, False)
     found = np.array([got[i].n_links for i in range(600)])
-    assert (found <= linked.sum(1)).all() and found.sum() >= 0.9 * linked.sum()
+    assert (found == linked.sum(1)).all()
     group = np.arange(600)
     for _ in range(600):
         new = np.minimum(group, np.where(linked, group, 600).min(1))
         if (new == group).all():
             break
         group = new
-    assert np.mean([got[i].component_id == group[i] for i in range(600)]) > 0.97
+    assert [got[i].component_id for i in range(600)] == group.tolist()
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in [*range(600, 606), 700])
     assert got[None].kept and got[None].component_id is None
     assert len(got) == len(rows)
 
 
+def test_every_link_of_a_large_group_of_near_copies_counts(spark):
+    r = np.random.default_rng(2)
+    x = r.normal(size=(4000, 32))
+    x[:3000] = x[0] + r.normal(size=(3000, 32)) * 0.2
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in near_vectors.near_vectors(table).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(1) - 1
+    assert want.sum() > 1_000_000
+    assert [got[i] for i in range(len(x))] == want.tolist()
+
+
 def test_empty_table(spark):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0

@@ -1,79 +1,45 @@
-"""Near-duplicate vectors by a flat graph over overlapping clusters.
+"""Near-duplicate vectors by comparing all pairs, block against block.
 
-Equal vectors count as one from the start. The others are dealt to the two
-nearest of a set of centres drawn from them, so clusters overlap. In each
-cluster every vector is joined to a few neighbours that lie in different
-directions; the lists of a vector from all its clusters are then united. A
-search walks greedily from the cluster's medoid towards a vector, and from
-there on through everything within range. A sample of the searches is compared
-with a full scan; a cluster that misses too much is scanned in full. Each link
-is verified in double precision.
+Equal vectors count as one from the start. The others of a label are dealt to
+blocks of bounded size, and any two blocks of a label meet in one task, so each
+pair is compared exactly once, in double precision. A task returns counts and
+the links of a spanning forest, never all pairs: what it returns grows with the
+vectors it has read, however many of them are near copies of each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.components import connected_groups
-from tillroll.session import scratch_dir
+from tillroll.session import written
 
-# Vectors that a cluster should hold, centres at most, neighbours of a vector, and the least recall of an audit.
-CLUSTER, CENTRES, DEGREE, RECALL = 1024, 4096, 24, 0.99
-
-
-def pruned_graph(x: np.ndarray, degree: int = DEGREE) -> list[np.ndarray]:
-    """Neighbours of each unit vector: near ones, leaving out those that a chosen one is much nearer to."""
-    n, x = len(x), x.astype(np.float32)
-    far = np.random.default_rng(0).integers(0, n, (n, 8))  # some from anywhere tie the clumps together
-    out: list[set[int]] = [set() for _ in range(n)]
-    for i in range(n):
-        if i % 256 == 0:
-            near = x[i : i + 256] @ x.T  # a block at a time, so memory grows with the cluster and not with its square
-        row = near[i % 256]
-        some = np.argpartition(-row, min(2 * degree, n - 1))[: 2 * degree]
-        left = np.unique(np.concatenate([some, far[i]]))
-        left = left[left != i]
-        left = left[np.argsort(-row[left], kind="stable")]
-        for _ in range(degree):
-            if not len(left):
-                break
-            best = int(left[0])
-            out[i].add(best)
-            out[best].add(i)
-            left = left[1:]
-            left = left[1.2 * (1 - x[left] @ x[best]) > 1 - row[left]]
-    return [np.array(sorted(s), np.int64) for s in out]
-
-
-def search(x: np.ndarray, graph: list[np.ndarray], at: int, medoid: int, least: float) -> np.ndarray:
-    """Vectors whose cosine with vector `at` is at least `least`, found through the graph."""
-    target, here = x[at], medoid
-    while len(graph[here]):
-        best = int(graph[here][(x[graph[here]] @ target).argmax()])
-        if x[best] @ target <= x[here] @ target:
-            break
-        here = best
-    seen = np.zeros(len(x), bool)
-    seen[[at, here]] = True
-    found, queue = ([here] if here != at and x[here] @ target >= least else []), [here, at]
-    while queue:
-        new = graph[queue.pop()]
-        new = new[~seen[new]]
-        seen[new] = True
-        new = new[x[new] @ target >= least].tolist()
-        found += new
-        queue += new
-    return np.array(found, np.int64)
+# Vectors in a block.
+BLOCK = 2048
 
 
 def _unit(group: pa.Table) -> np.ndarray:
-    x = np.array(group["vector"].to_pylist(), np.float64)
+    x = pc.list_flatten(group["vector"]).to_numpy().reshape(group.num_rows, -1)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give a[i] and b[i] the same root, for all i; every root is its own, before and after."""
+    while True:
+        x, y = root[a], root[b]
+        apart = x != y
+        if not apart.any():
+            return
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root != root[root]).any():
+            root[:] = root[root]
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     """`vec_id, n_links, component_id, kept` for each row of `vec_id, embedding, label`.
 
@@ -82,66 +48,36 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     Null labels, and vectors that are null, zero or hold null or non-finite
     numbers, link with nothing, as do rows without an id (kept, null group).
     """
-    spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("vector"))
     fine = lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))
     valid = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.forall("vector", fine) & F.exists("vector", lambda v: v != 0)
     rows = rows.withColumn("same", F.when(valid, F.sha2(F.concat_ws(",", "label", F.col("vector").cast("array<string>")), 256)))
-    folder = scratch_dir(spark, "vectors")
     classes = rows.where("same is not null").groupBy("same").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector"), F.first("label").alias("label"))
-    classes.withColumn("space", F.concat_ws(":", F.size("vector"), "label")).write.parquet(folder)
-    classes = spark.read.schema("same string, id bigint, copies bigint, vector array<double>, label string, space string").parquet(folder)
-    # About one centre for each cluster of a table, CENTRES at most; larger tables get larger clusters.
-    chance = min(2 / CLUSTER, CENTRES / max(classes.count(), 1))
-    drawn = classes.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(1_000_000)) < chance * 1_000_000).limit(2 * CENTRES).select("space", "vector").collect()
-    centres: dict[str, list] = {}
-    for r in sorted(drawn):
-        centres.setdefault(r.space, []).append(r.vector)
-    units = {space: (lambda c: c / np.linalg.norm(c, axis=1, keepdims=True))(np.array(c)) for space, c in centres.items()}
-
-    def deal(batches):
-        for batch in batches:
-            ids, copies, spaces, values = (batch.column(i).to_pylist() for i in range(4))
-            out = []
-            for i, space in enumerate(spaces):
-                nearest = np.argsort(-(units[space] @ np.array(values[i])))[:2].tolist() if space in units else [0]
-                out += [(i, f"{space}:{c}") for c in nearest]
-            some = batch.take(pa.array([i for i, _ in out], pa.int64()))
-            yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), pa.array([c for _, c in out], pa.string()), some.column(3)], ["id", "copies", "cluster", "vector"])
-
-    members = classes.select("id", "copies", "space", "vector").mapInArrow(deal, "id bigint, copies bigint, cluster string, vector array<double>")
-
-    def build(group: pa.Table) -> pa.Table:
-        ids = group["id"].to_numpy()
-        graph = pruned_graph(_unit(group)) if len(ids) > 1 else [np.zeros(0, np.int64)]
-        return pa.table({"id": group["id"], "next": pa.array([ids[g] for g in graph], pa.list_(pa.int64()))})
-
-    lists = members.groupBy("cluster").applyInArrow(build, "id bigint, next array<bigint>")
-    lists = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("next"))).alias("next"))  # two short lists each
-
-    def find(group: pa.Table) -> pa.Table:
-        ids, copies, x = group["id"].to_numpy(), group["copies"].to_pylist(), _unit(group)
-        place = {k: i for i, k in enumerate(ids.tolist())}
-        graph = [np.array([place[k] for k in row if k in place], np.int64) for row in group["next"].to_pylist()]
-        medoid = int((x @ x.mean(0)).argmax())
-        scan = lambda i: np.setdiff1d(np.flatnonzero(x @ x[i] >= least), [i])
-        found = [search(x, graph, i, medoid, least) for i in range(len(ids))]
-        audit = [(len(found[i]), len(scan(i))) for i in range(0, len(ids), max(1, len(ids) // 64))]
-        if sum(a for a, _ in audit) < RECALL * sum(b for _, b in audit):
-            found = [scan(i) for i in range(len(ids))]
-        links = [[{"id": int(ids[j]), "copies": copies[j]} for j in row] for row in found]
-        kind = pa.list_(pa.struct([("id", pa.int64()), ("copies", pa.int64())]))
-        return pa.table({"id": group["id"], "links": pa.array(links, kind)})
-
-    folder = scratch_dir(spark, "links")
-    kind = "id bigint, links array<struct<id:bigint,copies:bigint>>"
-    members.join(lists, "id").groupBy("cluster").applyInArrow(find, kind).write.parquet(folder)
-    links = spark.read.schema(kind).parquet(folder)
-    groups = connected_groups(links.select("id", F.explode("links.id").alias("other"))).toDF("id", "group")
-    # Either side may have found a link.
-    pairs = links.select("id", F.explode("links.id").alias("other"))
-    pairs = pairs.union(pairs.select("other", "id")).distinct().join(classes.select(F.col("id").alias("other"), "copies"), "other")
-    counted = pairs.groupBy("id").agg(F.sum("copies").alias("others"))
+    classes = written(classes.withColumn("space", F.concat_ws(":", F.size("vector"), "label")), "vectors")
+    blocks = written(classes.groupBy("space").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")), "blocks")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    members = classes.join(blocks, "space").select("space", "id", "copies", "vector", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
+    members = members.select("space", "id", "copies", "vector", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, copies, own = (group[name].to_numpy() for name in ("id", "copies", "own"))
+        first, second = group["x"][0].as_py(), group["y"][0].as_py()
+        x, a, b = _unit(group), np.flatnonzero(own == first), np.flatnonzero(own == second)
+        others, root, against = np.zeros(len(ids), np.int64), np.arange(len(ids)), x[b].T
+        for at in range(0, len(a), 256):
+            some = a[at : at + 256]
+            i, j = np.nonzero((x[some] @ against >= least) & (some[:, None] != b))
+            i, j = some[i], b[j]
+            others += np.bincount(i, copies[j], len(ids)).astype(np.int64)
+            if first != second:
+                others += np.bincount(j, copies[i], len(ids)).astype(np.int64)
+            join_roots(root, i, j)
+        linked = others > 0
+        return pa.table({"id": ids[linked], "others": others[linked], "first": ids[root[linked]]})
+
+    links = written(members.groupBy("space", "x", "y").applyInArrow(compare, "id bigint, others bigint, first bigint"), "links")
+    groups = connected_groups(links.select("id", "first")).toDF("id", "group")
+    counted = links.groupBy("id").agg(F.sum("others").alias("others"))
     named = classes.select("same", "id", "copies").join(counted, "id", "left").join(groups, "id", "left")
     named = named.select("same", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("group", "id").alias("component_id"))
     out = rows.select("vec_id", "same").join(named, "same", "left")
