@@ -3,8 +3,8 @@
 Three kinds are found by their form: values assigned to a telling name, cloud
 access keys and long hexadecimal strings. A fourth kind is found by how random
 it looks: a window slides over every long unbroken string, and where the
-Shannon entropy of the characters in it is high for their class, the string is
-taken for a key. Moving the window by one place changes the count of two
+Shannon entropy of the characters in it is high for their class, the whole
+string is taken for a key. Moving the window by one place changes the count of two
 characters only, so the entropy is updated, not computed again. Strings of a
 form on the allow-list are let go.
 """
@@ -56,13 +56,11 @@ def _found(text: Column, pattern: str, keep) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPANS))
 
 
-def _random_parts(candidate: Column, least: Column, window: int) -> Column:
-    """Spans within `candidate` covered by windows whose entropy is at least `least`."""
+def _looks_random(candidate: Column, least: Column, window: int) -> Column:
+    """Whether the entropy of any window of `candidate` is at least `least`."""
     weighed = lambda n: n * F.log2(F.greatest(n, F.lit(1)))
     count = lambda text, char: F.length(text) - F.length(F.replace(text, char, F.lit("")))
-    start = F.struct(
-        F.lit("").alias("held"), F.lit(0.0).alias("sum"), F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")
-    )
+    start = F.struct(F.lit("").alias("held"), F.lit(0.0).alias("sum"), F.lit(False).alias("hot"))
 
     def slide(state, char):
         # The first character leaves a full window, then the next one enters; `sum` is that of n * log2(n) over counts n.
@@ -71,19 +69,10 @@ def _random_parts(candidate: Column, least: Column, window: int) -> Column:
         rest = F.when(full, F.substring(state["held"], 2, window)).otherwise(state["held"])
         enters = count(rest, char)
         total = state["sum"] - weighed(leaves) + weighed(F.greatest(leaves - 1, F.lit(0))) - weighed(enters) + weighed(enters + 1)
-        end = state["at"] + 1
-        last = F.element_at(state["spans"], -1)
-        joins = (F.size(state["spans"]) > 0) & (F.try_element_at(state["spans"], F.lit(-1))["end"] >= end - window)
-        span = lambda first: F.array(F.struct(first.alias("start"), end.alias("end")))
-        grown = F.when(joins, F.concat(F.slice(state["spans"], 1, F.size(state["spans"]) - 1), span(last["start"]))).otherwise(
-            F.concat(state["spans"], span(end - window))
-        )
-        hot = (end >= window) & (F.lit(log2(window)) - total / window >= least)
-        return F.struct(
-            F.concat(rest, char).alias("held"), total.alias("sum"), end.alias("at"), F.when(hot, grown).otherwise(state["spans"]).alias("spans")
-        )
+        hot = (F.length(rest) == window - 1) & (F.lit(log2(window)) - total / window >= least)
+        return F.struct(F.concat(rest, char).alias("held"), total.alias("sum"), (state["hot"] | hot).alias("hot"))
 
-    return F.aggregate(F.regexp_extract_all(candidate, F.lit("."), F.lit(0)), start, slide, lambda state: state["spans"])
+    return F.aggregate(F.regexp_extract_all(candidate, F.lit("."), F.lit(0)), start, slide, lambda state: state["hot"])
 
 
 def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, window: int = WINDOW, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -107,15 +96,14 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, window: in
         _found(text, CANDIDATE, permitted).alias("candidates"),
     )
 
-    def random_parts(candidate):
+    def looks_random(candidate):
         value = F.substring(text, candidate["start"] + 1, candidate["end"] - candidate["start"])
         least = F.lit(None).cast("double")
         for pattern, bits in CLASSES:
             least = F.coalesce(least, F.when(value.rlike(pattern), F.lit(bits)))
-        shift = lambda span: F.struct((candidate["start"] + span["start"]).alias("start"), (candidate["start"] + span["end"]).alias("end"))
-        return F.transform(_random_parts(value, least, window), shift)
+        return _looks_random(value, least, window)
 
-    return found.select(*docs.columns, "assign", "access", "hex", F.flatten(F.transform("candidates", random_parts)).alias("entropy"))
+    return found.select(*docs.columns, "assign", "access", "hex", F.filter("candidates", looks_random).alias("entropy"))
 
 
 def listed(*kinds: str) -> Column:
