@@ -24,14 +24,26 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
 # Classes of characters with the entropy, in bits for each character of a window, from which a string counts as random.
-# Twenty random characters reach about 3.4 bits in hexadecimal and 4.1 in letters; long words stay under 3.6.
+# Of random strings just as long as a window, each class misses 1% at most, but for two: one third of those in letters of
+# one case, which long words resemble, and 2% of those with separators, which paths resemble.
 WINDOW = 20
-CLASSES = ((r"^[0-9]+$", 9.9), (r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z]+$", 3.9), (r"^.+$", 3.7))
-# Forms that look random and are no secrets: UUIDs, the alphabet written out, and values marked as examples.
+CLASSES = (
+    (r"^[0-9]+$", 2.4),
+    (r"^[0-9a-fA-F]+$", 2.8),
+    (r"^(?:[a-z]+|[A-Z]+)$", 3.6),
+    (r"^[A-Za-z]+$", 3.5),
+    (r"^[a-z0-9]+$", 3.3),
+    (r"^[A-Z0-9]+$", 3.25),
+    (r"^[A-Za-z0-9]+$", 3.6),
+    (r"^.+$", 3.7),
+)
+# Forms that look random and are no secrets: UUIDs, the alphabet written out, values marked as examples, and capitalized
+# words, alone or joined.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)abcdefghijklm",
     r"(?i)example",
+    r"^(?=.*[A-Z])[A-Z]*[a-z]{3,}(?:[A-Z]+[a-z]{3,})*$",
 )
 
 _SPANS = "array<struct<start:int,end:int>>"
