@@ -28,6 +28,14 @@ def test_a_shared_passage_always_shares_a_hash():
         assert w.likeness(w.winnow(a)[0], w.winnow(b)[0]) > 0
 
 
+def test_short_texts_stay_like_their_half_edited_versions():
+    for size in range(30, 200):
+        text, after = prose(size, 60)[:size], prose(1000 + size, 60)
+        half = size // 2
+        edited = text[: size - half] + after[:half]
+        assert w.likeness(w.winnow(text)[0], w.winnow(edited)[0]) > 0
+
+
 def test_blocks_change_nothing(monkeypatch):
     text = prose(8, 900)
     whole = w.written(*w.winnow(text))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.pieces import keyed_texts, slices, texts_of
 
-# Characters in a gram, and hashes in a window (both powers of two).
-GRAM, WINDOW = 32, 64
+# Characters in a gram, and hashes in a window (both powers of two); short, so that short texts can share hashes too.
+GRAM, WINDOW = 8, 8
 _BLOCK = 1 << 22
 
 
