@@ -34,6 +34,14 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert {r.doc_id for r in packed} == set(seen[2])
 
 
+def test_one_row_of_each_group_stays_whatever_the_keys(spark):
+    a, b, c = (prose(i, 80) for i in range(3))
+    rows = [(1, a), (1, a), (2, b), (2, a + " end"), (3, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(left) == [(1, a), (2, b), (3, c)]
+
+
 def test_masking_keeps_all_columns_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert secrets.mask_secrets(docs).schema.simpleString() == docs.schema.simpleString()
