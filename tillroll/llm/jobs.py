@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import codec, language, near_copies, near_vectors, packing, secrets, shards, toxicity, winnow, word_pieces
+from tillroll.llm import codec, common_lines, language, near_copies, near_vectors, packing, secrets, shards, toxicity, winnow, word_pieces
 from tillroll.session import scratch_dir
 
 
@@ -97,3 +97,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with the same label and a cosine of 0.93 or more."""
     return near_vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten documents or more hold, as counts and a digest."""
+    kept = common_lines.drop_common_lines(_documents(spark, folder), least=10, shortest=1)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
