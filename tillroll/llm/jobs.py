@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import codec, common_lines, language, near_copies, near_vectors, packing, secrets, shards, toxicity, winnow, word_pieces
+from tillroll.llm import codec, common_lines, language, near_copies, near_vectors, packing, secrets, shards, toxicity, vector_clusters, winnow, word_pieces
 from tillroll.session import scratch_dir
 
 
@@ -103,3 +103,10 @@ def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFram
     """Every document without the lines that ten documents or more hold, as counts and a digest."""
     kept = common_lines.drop_common_lines(_documents(spark, folder), least=10, shortest=1)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster after three exact rounds, with distances and the centroid's digest."""
+    found = vector_clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), k=16, rounds=3)
+    components = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(components, 256).alias("centroid_sha256"))
