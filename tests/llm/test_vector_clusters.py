@@ -8,7 +8,6 @@ import math
 import numpy as np
 import pytest
 
-from tillroll.llm import vector_clusters
 from tillroll.llm.vector_clusters import cluster_vectors, encode
 
 SCHEMA = "vec_id long, embedding array<double>, label int, cluster string, whole int"
@@ -31,15 +30,14 @@ def plain(rows, k, rounds, scale=64):
 
 
 @pytest.mark.parametrize("width, chunk", [(2, 1 << 15), (3, 50), (5, 7)])
-def test_equals_plain_integers(spark, monkeypatch, width, chunk):
-    monkeypatch.setattr(vector_clusters, "CHUNK", chunk)
+def test_equals_plain_integers(spark, width, chunk):
     r = np.random.default_rng(width)
     vectors = np.round(r.normal(size=(300, 5)) * 0.4, 2)
     vectors[10:40], vectors[50] = vectors[9], 1e6
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(7, [0.5] * 5)] * 3 + [(None, [0.1] * 5)]
     odd = [None, [], [0.1] * 4, [math.nan] * 5, [math.inf] * 5, [0.1, None, 0.1, 0.1, 0.1], [1e300] * 5]
     table = [(i, v, None, "x", 1) for i, v in rows + [(900 + i, v) for i, v in enumerate(odd)]]
-    got = cluster_vectors(spark.createDataFrame(table, SCHEMA).repartition(3), k=6, dims=5, width=width).collect()
+    got = cluster_vectors(spark.createDataFrame(table, SCHEMA).repartition(3), k=6, dims=5, width=width, chunk=chunk).collect()
     name = lambda x: (x[0] is None, x[0] or 0, x[1:])
     assert sorted(map(tuple, got), key=name) == sorted(plain(rows, 6, 3), key=name)
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import codec, common_lines, language, near_copies, near_vectors, packing, secrets, shards, toxicity, vector_clusters, winnow, word_pieces
+from tillroll.llm import codec, common_lines, language, near_copies, near_vectors, packing, phrases, secrets, shards, toxicity, vector_clusters, winnow, word_pieces
 from tillroll.session import scratch_dir
 
 
@@ -110,3 +110,8 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     found = vector_clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), k=16, rounds=3)
     components = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(components, 256).alias("centroid_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together best, among those found thirty times or more."""
+    return phrases.collocations(_documents(spark, folder), least=30, top=2000)

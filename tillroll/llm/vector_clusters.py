@@ -61,12 +61,12 @@ def sums(books: list[np.ndarray], codes: np.ndarray, cluster: np.ndarray, k: int
     return np.concatenate(out, 1)
 
 
-def _chunks(batches, dims: int):
-    """(ids, vectors) of many rows at a time."""
+def _chunks(batches, dims: int, size: int):
+    """(ids, vectors) of at most `size` rows at a time."""
     held, n = [], 0
     for batch in batches:
-        for part in slices(batch, min(CHUNK, 4096)):
-            if n + part.num_rows > CHUNK:
+        for part in slices(batch, min(size, 4096)):
+            if n + part.num_rows > size:
                 yield _joined(held, dims)
                 held, n = [], 0
             held.append(part)
@@ -81,11 +81,11 @@ def _joined(batches: list[pa.RecordBatch], dims: int):
     return table["vec_id"].combine_chunks(), flat.reshape(-1, dims)
 
 
-def _store(dims: int, width: int):
+def _store(dims: int, width: int, chunk: int):
     """Chunks with their dictionaries: `ids`, `sizes` of the dictionaries, all their `subvectors` and all `codes`, as 16-bit integers."""
 
     def store(batches):
-        for ids, vectors in _chunks(batches, dims):
+        for ids, vectors in _chunks(batches, dims, chunk):
             books, codes = encode(vectors, width)
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             sizes, flat = pa.array([len(b) for b in books], pa.int32()), pa.array(np.concatenate([b.reshape(-1) for b in books]))
@@ -130,7 +130,8 @@ def _moved(chunks: DataFrame, centroids: np.ndarray, width: int) -> np.ndarray:
     return moved
 
 
-def cluster_vectors(vectors: DataFrame, k: int = 16, rounds: int = 3, dims: int = 64, scale: int = 64, seed: str = "1", width: int = WIDTH) -> DataFrame:
+def cluster_vectors(vectors: DataFrame, k: int = 16, rounds: int = 3, dims: int = 64, scale: int = 64, seed: str = "1", width: int = WIDTH,
+                    chunk: int = CHUNK) -> DataFrame:
     """`vec_id, cluster, distance, cluster_inertia, inertia, centroid`: each vector's cluster after `rounds` rounds.
 
     A component x of `embedding` counts as the integer floor(scale * x). The
@@ -155,7 +156,7 @@ def cluster_vectors(vectors: DataFrame, k: int = 16, rounds: int = 3, dims: int
     if not len(centroids):
         return whole.limit(0).selectExpr("vec_id", "0 as cluster", "0L as distance", "0L as cluster_inertia", "0L as inertia", "whole as centroid")
 
-    chunks = written(whole.mapInArrow(_store(dims, width), "ids array<bigint>, sizes array<int>, subvectors array<bigint>, codes binary"), "subvectors")
+    chunks = written(whole.mapInArrow(_store(dims, width, chunk), "ids array<bigint>, sizes array<int>, subvectors array<bigint>, codes binary"), "subvectors")
     for _ in range(rounds):
         centroids = _moved(chunks, centroids, width)
 
