@@ -17,6 +17,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from math import ceil, log
 
 import numpy as np
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.pieces import keyed_texts, slices, texts_of
+from tillroll.llm.pieces import freeing, keyed_texts, slices, texts_of
 from tillroll.operators.components import connected_groups
 from tillroll.session import written
 
@@ -34,6 +35,9 @@ ROWS, MISSED = 5, 1e-5
 EARLY = 3
 # Sets that one task compares at once; larger buckets are compared block by block.
 BLOCK = 2048
+# Letters of text turned into word hashes at a time.
+PART = 1 << 18
+_GAP = re.compile(rb"[ \t-\r]+")
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -44,9 +48,54 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, hash) of every word; words are cut at ASCII white space, and A to Z count as a to z."""
-    lowered = [text.encode("utf-8", "replace").lower() for text in texts]
-    data = np.frombuffer(b"\n" + b"\n".join(lowered) + b"\n", np.uint8)
+    """(text number, hash) of every word; words are cut at ASCII white space, and A to Z count as a to z.
+
+    About `PART` letters are worked on at a time. A longer word is hashed alone.
+    """
+    owners, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    numbers, parts, size = [], [], 0
+
+    def add():
+        owner, hashes = _hashed(parts)
+        owners.append(np.array(numbers, np.int64)[owner])
+        found.append(hashes)
+
+    for i, text in enumerate(texts):
+        for part in _parts(text.encode("utf-8", "replace").lower()):
+            if parts and size + len(part) > PART:
+                add()
+                numbers, parts, size = [], [], 0
+            word = part[_last_word(part) :] if len(part) > PART else b""
+            numbers.append(i)
+            parts.append(part[: len(part) - len(word)] if len(word) > PART else part)
+            size += len(parts[-1])
+            if len(word) > PART:
+                add()
+                numbers, parts, size = [], [], 0
+                owners.append(np.array([i]))
+                found.append(np.frombuffer(hashlib.blake2b(word, digest_size=8).digest(), np.uint64))
+    if parts:
+        add()
+    return np.concatenate(owners), np.concatenate(found)
+
+
+def _parts(text: bytes):
+    """The text, cut at white space into parts that end with the word in which they reach `PART` letters."""
+    start = 0
+    while len(text) - start > PART and (gap := _GAP.search(text, start + PART)):
+        yield text[start : gap.start()]
+        start = gap.end()
+    yield text[start:]
+
+
+def _last_word(text: bytes) -> int:
+    """Where the last word starts."""
+    return 1 + max(text.rfind(gap) for gap in (b" ", b"\t", b"\n", b"\x0b", b"\f", b"\r"))
+
+
+def _hashed(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(part number, hash) of every word."""
+    data = np.frombuffer(b"\n" + b"\n".join(parts) + b"\n", np.uint8)
     gap = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
@@ -60,7 +109,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         place = np.arange(len(letters)) - np.repeat(first, sizes)
         sums = np.add.reduceat((letters + np.uint64(1)) * powers[place], first)
         hashes = mix(sums + sizes.astype(np.uint64))
-    bounds = np.cumsum([0, *(len(x) + 1 for x in lowered)])
+    bounds = np.cumsum([0, *(len(x) + 1 for x in parts)])
     return np.searchsorted(bounds, starts, "right") - 1, hashes
 
 
@@ -72,10 +121,11 @@ def shingle_sets(texts: list[str], words: int) -> list[np.ndarray]:
     with np.errstate(over="ignore"):
         runs = np.zeros(len(h), np.uint64)
         for i in range(words):
+            runs *= np.uint64(0x9E3779B97F4A7C15)
             # Beyond the last word of a text stands a zero, so short texts differ from the starts of others.
-            at = np.arange(len(h)) + i
-            inside = at < ends[owner]
-            runs = mix(runs * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, h[np.minimum(at, len(h) - 1)], 0) + np.uint64(i + 1))
+            inside = owner[i:] == owner[: max(len(h) - i, 0)]
+            runs[: len(inside)] += np.where(inside, h[i:], np.uint64(0))
+            runs = mix(runs + np.uint64(i + 1))
     runs >>= np.uint64(16)
     kept = np.maximum(counts - words + 1, np.minimum(counts, 1))
     return [np.unique(runs[end - n : end - n + k]) for end, n, k in zip(ends, counts, kept, strict=True)]
@@ -202,7 +252,7 @@ def bucket_links(docs: DataFrame, members: DataFrame, words: int, percent: int,
         found = walk(group["doc_id"].to_numpy(), group["shingles"].to_pylist(), percent) if len(at) > 1 else []
         return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
-    texts = maybe_among(keyed_texts(docs), chosen).mapInArrow(sets, "doc_id bigint, shingles binary")
+    texts = maybe_among(keyed_texts(docs), chosen).mapInArrow(freeing(sets), "doc_id bigint, shingles binary")
     return chosen.join(texts, "doc_id").groupBy("bucket", "x", "y").applyInArrow(links, "a bigint, b bigint")
 
 
@@ -232,7 +282,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80, rows: int =
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "same", "bands"])
 
-    table = written(keyed_texts(docs).mapInArrow(sketches, schema), "sketches")
+    table = written(keyed_texts(docs).mapInArrow(freeing(sketches), schema), "sketches")
     keyed = table.where(F.col("doc_id").isNotNull() & F.col("same").isNotNull())
     classes = keyed.groupBy("same").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
     members = written(classes.select("first", F.posexplode("bands").alias("band", "bucket")), "buckets")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.pieces import PieceEncoder, keyed_texts, once_per_worker, slices, texts_of
+from tillroll.llm.pieces import PieceEncoder, freeing, keyed_texts, once_per_worker, slices, texts_of
 from tillroll.session import scratch_dir
 
 
@@ -211,7 +211,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
                 columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return keyed_texts(docs).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
+    return keyed_texts(docs).mapInArrow(freeing(cut), "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

@@ -8,6 +8,7 @@ instead of an encoding. Words repeat far more than texts do.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import os
 import re
@@ -171,10 +172,32 @@ def texts_of(column: pa.ChunkedArray | pa.Array) -> list[str]:
     return ["" if x is None else x for x in column.to_pylist()]
 
 
-def slices(batch: pa.RecordBatch, rows: int = 256):
-    """The batch in parts of a few rows, so that what is made from it stays small."""
+def slices(batch: pa.RecordBatch, rows: int = 256, size: int = 1 << 22):
+    """The batch in parts of a few rows and about `size` bytes, so that what is made from it stays small; a longer row stands alone."""
     for start in range(0, batch.num_rows, rows):
-        yield batch.slice(start, rows)
+        part = batch.slice(start, rows)
+        if part.num_rows > 1 and part.nbytes > size:
+            yield from slices(part, -(-part.num_rows // 2), size)
+        else:
+            yield part
+
+
+def freeing(work):
+    """The same function of record batches, which gives unused memory back to the system when its task ends.
+
+    Spark keeps Python workers for later tasks and other jobs, and with them all memory that they hold.
+    """
+
+    def run(batches):
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+            if trim:
+                trim(0)
+
+    return run
 
 
 def keyed_texts(docs, key: str = "doc_id", text: str = "text"):

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.pieces import keyed_texts, slices, texts_of
+from tillroll.llm.pieces import freeing, keyed_texts, slices, texts_of
 
 # Lengths of the n-grams, and the buckets (a power of two) that they are hashed to.
 SIZES, BUCKETS = (4, 6), 1 << 20
@@ -149,7 +149,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
             for part in slices(batch):
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own.score(texts_of(part.column(1))))], ["doc_id", "score"])
 
-    return keyed_texts(docs).mapInArrow(score, "doc_id bigint, score double")
+    return keyed_texts(docs).mapInArrow(freeing(score), "doc_id bigint, score double")
 
 
 def without_toxic(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:
@@ -161,4 +161,4 @@ def without_toxic(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFram
             for part in slices(batch):
                 yield part.filter(pa.array(model.score(texts_of(part.column(at))) < limit))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(freeing(keep), docs.schema)
