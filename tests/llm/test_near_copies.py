@@ -81,3 +81,17 @@ def test_sketch_bins_agree_as_often_as_the_sets_are_alike():
         agree.append((near_copies.sketch(a, 100) == near_copies.sketch(b, 100)).mean())
     assert abs(np.mean(agree) - 100 / 130) < 0.01
     assert len(near_copies.sketch(np.array([5], np.uint64), 100)) == 100
+
+
+def test_word_hashes_do_not_depend_on_the_parts_of_a_text(monkeypatch):
+    texts = [prose(1, 400), "", " \n", "a B  c", "a\x0bb " * 50, "é " + prose(2, 30)]
+    owners, hashes = near_copies.word_hashes(texts)
+    for part in (40, 100, 5000):
+        monkeypatch.setattr(near_copies, "PART", part)
+        again = near_copies.word_hashes(texts)
+        assert (again[0] == owners).all() and (again[1] == hashes).all()
+    # A word longer than a part has one hash, wherever it stands.
+    monkeypatch.setattr(near_copies, "PART", 10)
+    owners, hashes = near_copies.word_hashes(["a abcdefghijkl b", "ABCDEFGHIJKL", "b " * 9 + "abcdefghijkl"])
+    assert owners.tolist() == [0] * 3 + [1] + [2] * 10
+    assert hashes[1] == hashes[3] == hashes[-1] and hashes[2] == hashes[4]

@@ -7,6 +7,9 @@ Shannon entropy of the characters in it is high for their class, the whole
 string is taken for a key. Moving the window by one place changes the count of two
 characters only, so the entropy is updated, not computed again. Strings of a
 form on the allow-list are let go.
+
+Long texts are cut at places that no secret can span, and searched part by
+part, so the time grows with the length of the text only.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+# Parts of a long text. They end behind a character that is in no secret, or behind a space between two letters or digits.
+PART = r"""(?s).{8192,}?(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<=[A-Za-z0-9])\x20(?=[A-Za-z0-9]))|.+"""
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -43,7 +48,7 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)abcdefghijklm",
     r"(?i)example",
-    r"^(?=.*[A-Z])[A-Z]*[a-z]{3,}(?:[A-Z]+[a-z]{3,})*$",
+    r"^(?=.*[A-Z])[A-Z]*[a-z]{3,}(?:[A-Z]+[a-z]{3,})*+$",
 )
 
 _SPANS = "array<struct<start:int,end:int>>"
@@ -87,35 +92,49 @@ def _looks_random(candidate: Column, least: Column, window: int) -> Column:
     return F.aggregate(F.regexp_extract_all(candidate, F.lit("."), F.lit(0)), start, slide, lambda state: state["hot"])
 
 
-def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, window: int = WINDOW, carry: tuple[str, ...] = ()) -> DataFrame:
+def _parts(text: Column, allowed: tuple[str, ...], window: int) -> Column:
+    """The text in parts, each as `text` and the spans of each kind, counted from the part's start."""
+    always = lambda match: F.lit(True)
+    permitted = lambda match: ~match.rlike("|".join(f"(?:{x})" for x in allowed)) if allowed else F.lit(True)
+
+    def find(part):
+        def looks_random(candidate):
+            value = F.substring(part, candidate["start"] + 1, candidate["end"] - candidate["start"])
+            least = F.lit(None).cast("double")
+            for pattern, bits in CLASSES:
+                least = F.coalesce(least, F.when(value.rlike(pattern), F.lit(bits)))
+            return _looks_random(value, least, window)
+
+        return F.struct(
+            part.alias("text"),
+            _found(part, ASSIGNED, lambda match: F.length(F.regexp_extract(match, ASSIGNED, 2)) >= 6).alias("assign"),
+            _found(part, ACCESS_KEY, always).alias("access"),
+            _found(part, HEX, always).alias("hex"),
+            F.filter(_found(part, CANDIDATE, permitted), looks_random).alias("entropy"),
+        )
+
+    return F.transform(F.regexp_extract_all(text, F.lit(PART), F.lit(0)), find)
+
+
+def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, window: int = WINDOW) -> DataFrame:
     """`doc_id, text, assign, access, hex, entropy`: the spans of each kind in every whole text.
 
     Spans are (start, end) in code points, end exclusive, in ascending order.
     Those of one kind don't overlap, those of different kinds may. The
     allow-list applies to the last kind only. A null text reads as empty and
-    has no spans; null keys and repeated rows pass through. Of further columns
-    only those named in `carry` stay.
+    has no spans; null keys and repeated rows pass through.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *carry)
-    text = F.col("text")
-    always = lambda match: F.lit(True)
-    permitted = lambda match: ~match.rlike("|".join(f"(?:{x})" for x in allowed)) if allowed else F.lit(True)
-    found = docs.select(
-        *docs.columns,
-        _found(text, ASSIGNED, lambda match: F.length(F.regexp_extract(match, ASSIGNED, 2)) >= 6).alias("assign"),
-        _found(text, ACCESS_KEY, always).alias("access"),
-        _found(text, HEX, always).alias("hex"),
-        _found(text, CANDIDATE, permitted).alias("candidates"),
-    )
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"))
+    found = found.withColumn("parts", _parts(F.col("text"), allowed, window))
+    ends = F.aggregate("parts", F.array(F.lit(0)), lambda ends, part: F.concat(ends, F.array(F.element_at(ends, -1) + F.length(part["text"]))))
+    found = found.withColumn("starts", ends)
 
-    def looks_random(candidate):
-        value = F.substring(text, candidate["start"] + 1, candidate["end"] - candidate["start"])
-        least = F.lit(None).cast("double")
-        for pattern, bits in CLASSES:
-            least = F.coalesce(least, F.when(value.rlike(pattern), F.lit(bits)))
-        return _looks_random(value, least, window)
+    def whole(kind):
+        move = lambda at: lambda x: F.struct((x["start"] + at).alias("start"), (x["end"] + at).alias("end"))
+        return F.flatten(F.transform("parts", lambda part, i: F.transform(part[kind], move(F.get(F.col("starts"), i))))).alias(kind)
 
-    return found.select(*docs.columns, "assign", "access", "hex", F.filter("candidates", looks_random).alias("entropy"))
+    return found.select("doc_id", "text", *map(whole, KINDS))
 
 
 def listed(*kinds: str) -> Column:
@@ -127,25 +146,25 @@ def listed(*kinds: str) -> Column:
     return F.array_join(F.transform(F.array_sort(F.concat(*tagged)), line), ",")
 
 
-def masked(mask: str = "<secret>") -> Column:
-    """The text with every span of any kind replaced; overlapping spans become one mask."""
-    spans = F.array_sort(F.concat(*KINDS))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+def _masked(part: Column, mask: str) -> Column:
+    """The part's text with every span of any kind replaced; overlapping spans become one mask."""
+    text, start = part["text"], F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
 
     def cut(state, x):
-        between = F.substring(F.col("text"), state["at"] + 1, x["start"] - state["at"])
-        text = F.when(x["start"] >= state["at"], F.concat(state["text"], between, F.lit(mask))).otherwise(state["text"])
-        return F.struct(text.alias("text"), F.greatest(state["at"], x["end"]).alias("at"))
+        between = F.substring(text, state["at"] + 1, x["start"] - state["at"])
+        out = F.when(x["start"] >= state["at"], F.concat(state["text"], between, F.lit(mask))).otherwise(state["text"])
+        return F.struct(out.alias("text"), F.greatest(state["at"], x["end"]).alias("at"))
 
-    whole = F.aggregate(spans, start, cut, lambda state: F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    return F.when(F.size(spans) > 0, whole).otherwise(F.col("text"))
+    rest = lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
+    return F.aggregate(F.array_sort(F.concat(*(part[kind] for kind in KINDS))), start, cut, rest)
 
 
-def mask_secrets(docs: DataFrame) -> DataFrame:
+def mask_secrets(docs: DataFrame, mask: str = "<secret>", allowed: tuple[str, ...] = ALLOWED, window: int = WINDOW) -> DataFrame:
     """The same rows and columns with every secret in `text` masked; `n_chars`, if there, follows the new text."""
-    rows = find_secrets(docs.select("doc_id", "text", F.struct("*").alias("_row")), carry=("_row",))
-    rows = rows.select("_row", "text", masked().alias("_masked"))
-    changed = F.col("_masked") != F.col("text")
+    rows = docs.select(F.struct("*").alias("_row"), _parts(F.col("text").cast("string"), allowed, window).alias("_parts"))
+    some = F.exists("_parts", lambda part: F.size(F.concat(*(part[kind] for kind in KINDS))) > 0)
+    rows = rows.select("_row", F.when(some, F.array_join(F.transform("_parts", lambda part: _masked(part, mask)), "")).alias("_masked"))
     new = {"text": F.col("_masked"), "n_chars": F.length("_masked")}
     old = lambda name: F.col(f"_row.`{name}`")
+    changed = F.col("_masked").isNotNull()
     return rows.select(*(F.when(changed, new[f.name].cast(f.dataType)).otherwise(old(f.name)).alias(f.name) if f.name in new else old(f.name) for f in docs.schema.fields))
