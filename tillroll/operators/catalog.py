@@ -9,6 +9,8 @@ ever deleted.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +93,45 @@ def upsert_catalog(target: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(batch.select(*cols))
 
 
+def catalog_history(catalog: DataFrame) -> DataFrame:
+    """The history of a catalog that kept none: each row is the open first version of its code, since an unknown date."""
+    return catalog.select("product_code", F.lit(1).alias("version"), *PRODUCT_ATTRIBUTES,
+                          F.lit(None).cast("date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
+
+
+def continue_history(history: DataFrame, batch: DataFrame, run_date: dt.date) -> DataFrame:
+    """The history after an upsert of `batch` (one row per code) on `run_date`.
+
+    A code whose attributes changed gets a new version: the open one ends on the
+    run date, on which the new one starts. A version that started on this very
+    date is overwritten instead, so a corrected rerun leaves no version without
+    a day. Open versions always equal the upserted catalog, and repeating a run
+    changes nothing.
+    """
+    columns, day = history.columns, F.lit(run_date).cast("date")
+    attributes = F.struct(*PRODUCT_ATTRIBUTES)
+    new = batch.select("product_code", attributes.alias("_new"))
+    joined = history.where("valid_to is null").withColumn("_old", attributes).join(new, "product_code", "full")
+    stays = F.col("_new").isNull() | F.col("_new").eqNullSafe(F.col("_old"))
+    same_day = F.col("valid_from").eqNullSafe(day)
+
+    def version(values, number, start, end):
+        fields = [F.lit(number).cast("int").alias("version") if isinstance(number, int) else number.alias("version"), values.alias("values"),
+                  start.alias("valid_from"), end.cast("date").alias("valid_to")]
+        return F.struct(*fields)
+
+    none, number, start = F.lit(None), F.col("version"), F.col("valid_from")
+    versions = (
+        F.when(number.isNull(), F.array(version(F.col("_new"), 1, day, none)))
+        .when(stays, F.array(version(F.col("_old"), number, start, none)))
+        .when(same_day, F.array(version(F.col("_new"), number, start, none)))
+        .otherwise(F.array(version(F.col("_old"), number, start, day), version(F.col("_new"), number + 1, day, none)))
+    )
+    current = joined.select("product_code", F.explode(versions).alias("v"))
+    current = current.select("product_code", "v.version", "v.values.*", "v.valid_from", "v.valid_to")
+    return history.where("valid_to is not null").unionByName(current.select(columns))
+
+
 def description_variants(clean: DataFrame) -> DataFrame:
     """Codes seen with more than one raw description before canonicalization."""
     rows = clean.filter(F.col("product_code").isNotNull() & F.col("description").isNotNull())

@@ -162,13 +162,13 @@ def net_revenue_prorated(valued_sales: DataFrame, totals: DataFrame) -> DataFram
     return joined.withColumn("net_revenue", prorated_net().cast("decimal(38,6)")).drop("_day_gross", "daily_return_value")
 
 
-def patch_return_dates(valued_returns: DataFrame, run_date: dt.date) -> DataFrame:
-    """Undated returns get midnight of the run date; `patched` marks them.
+def patch_return_dates(valued_returns: DataFrame, run_date: dt.date | Column) -> DataFrame:
+    """Undated returns get midnight of the run date (a value or a column); `patched` marks them.
 
     Applied after netting, so a patched return was never netted against any
     sale, and `process_day` is left as it was.
     """
-    midnight = ntz_literal(run_date)
+    midnight = run_date.cast("timestamp_ntz") if isinstance(run_date, Column) else ntz_literal(run_date)
     return valued_returns.withColumn("patched", F.col("invoice_date_utc").isNull()).withColumn(
         "invoice_date_utc", F.coalesce(F.col("invoice_date_utc"), midnight)
     )
@@ -185,3 +185,32 @@ def outcome_columns() -> list[Column]:
         .otherwise(F.lit("sale"))
     )
     return [outcome.alias("outcome"), reason.alias("reason")]
+
+
+def fill_return_values(returns: DataFrame) -> DataFrame:
+    """Stored returns with `exact_value`: the stored value, or where there is none, quantity times price.
+
+    A NULL price counts as 0. `return_value` takes the value if it fits the column.
+    """
+    value = F.coalesce(F.col("return_value").cast("decimal(38,2)"),
+                       (F.col("quantity_returned") * F.coalesce("unit_price", F.lit(0))).cast("decimal(38,2)"))
+    filled = returns.withColumn("exact_value", value)
+    return filled.withColumn("return_value", F.coalesce("return_value", F.col("exact_value").try_cast("decimal(14,2)")))
+
+
+def restate_net_revenue(sales: DataFrame, filled_returns: DataFrame) -> DataFrame:
+    """Stored sales with `exact_net`: gross less all returns of the same product and UTC day, whichever run stored them.
+
+    A return at midnight of its own run date had no date when it was loaded and
+    is never netted. As in the daily load, every sale of a day bears the whole sum.
+    `net_revenue` takes the value if it fits the column, and else stays.
+    """
+    undated = F.col("invoice_date_utc") == F.col("process_date").cast("timestamp_ntz")
+    day = F.col("invoice_date_utc").cast("date").alias("_day")
+    totals = filled_returns.where(~undated).groupBy("product_code", day).agg(F.sum("exact_value").alias("_returned"))
+    joined = sales.withColumn("_day", day).join(totals, ["product_code", "_day"], "left")
+    exact = (F.col("gross_revenue") - F.coalesce("_returned", F.lit(0)).cast("decimal(37,2)")).cast("decimal(38,2)")
+    restated = joined.withColumn("exact_net", exact)
+    net = F.coalesce(F.col("exact_net").try_cast("decimal(14,2)"), F.col("net_revenue"))
+    return restated.select(*[net.alias(c) if c == "net_revenue" else F.col(c) for c in sales.columns],
+                           F.col("net_revenue").alias("stored_net_revenue"), "exact_net")

@@ -52,9 +52,10 @@ def _conform_column(name: str, dtype: T.DataType) -> Column:
     return c.try_cast(dtype)
 
 
-def conform_columns(batch: DataFrame, table: FactTable, run_date: dt.date, keep_line: bool = False) -> DataFrame:
+def conform_columns(batch: DataFrame, table: FactTable, run_date: dt.date | Column, keep_line: bool = False) -> DataFrame:
     """Batch rows shaped as `table`: its columns that exist in the batch, typed
-    and rounded half away from zero, `process_date` stamped with the run date.
+    and rounded half away from zero, `process_date` stamped with the run date,
+    which may be a column if rows belong to different runs.
 
     Adds `violation`: the reason a row cannot be stored as is (a value too wide
     for its column), else NULL. `src_row` is kept; with `keep_line` the
@@ -71,7 +72,7 @@ def conform_columns(batch: DataFrame, table: FactTable, run_date: dt.date, keep_
         extra.append(F.struct(*[F.col(c) for c in PAYLOAD_COLUMNS if c in batch.columns]).alias("_line"))
     return batch.select(
         *conformed,
-        F.lit(run_date).cast("date").alias("process_date"),
+        (run_date if isinstance(run_date, Column) else F.lit(run_date)).cast("date").alias("process_date"),
         *extra,
         F.when(overflow, F.lit(REASON_OVERFLOW)).alias("violation"),
     )
@@ -133,6 +134,12 @@ def delete_process_date(target: DataFrame, run_date: dt.date) -> DataFrame:
     return target.filter(~F.col("process_date").eqNullSafe(d))
 
 
+def delete_process_dates(target: DataFrame, run_dates: list[dt.date]) -> DataFrame:
+    """Every row except those written by one of `run_dates`."""
+    written = F.col("process_date").isin(run_dates) if run_dates else F.lit(False)
+    return target.filter(~F.coalesce(written, F.lit(False)))
+
+
 def delete_process_date_source(target: DataFrame, run_date: dt.date, source: str | None) -> DataFrame:
     """Every row except those of `run_date` from `source` (NULL matches NULL)."""
     d = F.lit(run_date).cast("date")
@@ -156,7 +163,7 @@ def new_ids(start_after: int) -> Column:
 
 
 def upsert_facts(target: DataFrame, batch: DataFrame, table: FactTable,
-                 key: tuple[str, ...] = STORAGE_KEY) -> DataFrame:
+                 key: tuple[str, ...] = STORAGE_KEY, last_id: int | None = None) -> DataFrame:
     """Merge a conformed, deduplicated batch into a fact table by storage key.
 
     Keys only in the target keep their rows. Keys in both keep the target's id
@@ -171,6 +178,8 @@ def upsert_facts(target: DataFrame, batch: DataFrame, table: FactTable,
     When the batch is small enough to broadcast, the target is scanned
     without being shuffled; when it is not, both joins hash the target the
     same way, so the target's shuffle is computed once and reused.
+
+    If `target` is only part of a table, `last_id` must be the largest id in all of it.
     """
     idc = table.id_column
     cols = table.columns
@@ -181,7 +190,7 @@ def upsert_facts(target: DataFrame, batch: DataFrame, table: FactTable,
     matched = target.join(keys, list(key), "left_semi")
     t = matched.select(*[F.col(c).alias(f"_t_{c}") if c not in key else F.col(c) for c in cols])
     joined = b.join(t, list(key), "left")
-    start = max_id(target, idc)
+    start = max_id(target, idc) if last_id is None else last_id
     out = []
     for c in cols:
         if c == idc:
@@ -224,28 +233,32 @@ def _json(line) -> Column:
     return F.to_json(line, {"ignoreNullFields": "false"})
 
 
-def reject_entries(rejects: DataFrame) -> DataFrame:
-    """`source_dataset, reason, raw_payload` for rejected lines or quarantined conformed rows.
+def reject_entries(rejects: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """`source_dataset, reason, raw_payload` for rejected lines or quarantined conformed rows, and the columns in `carry`.
 
     The payload is the line as a JSON object of its columns by name, NULLs
     written as null, so entries from differently shaped batches stack.
     """
     if "_line" in rejects.columns:
         return rejects.select(F.col("_line.source_dataset").alias("source_dataset"),
-                              F.col("violation").alias("reason"), _json(F.col("_line")).alias("raw_payload"))
+                              F.col("violation").alias("reason"), _json(F.col("_line")).alias("raw_payload"), *carry)
     cols = [c for c in PAYLOAD_COLUMNS if c in rejects.columns]
-    return rejects.select("source_dataset", "reason", _json(F.struct(*[F.col(c) for c in cols])).alias("raw_payload"))
+    return rejects.select("source_dataset", "reason", _json(F.struct(*[F.col(c) for c in cols])).alias("raw_payload"), *carry)
 
 
-def rejected_log(log: DataFrame, entries: DataFrame, run_date: dt.date,
+def rejected_log(log: DataFrame, entries: DataFrame, run_date: dt.date | list[dt.date],
                  rejected_at: dt.datetime | None = None) -> DataFrame:
     """The reject log with `run_date`'s rows replaced by this run's `reject_entries`.
 
+    With a list of run dates, the rows of all of them are replaced, and each
+    entry brings its own `process_date`.
+
     Each new row gets a unique id above those in use, the run's time and date.
     """
-    d = F.lit(run_date).cast("date")
+    several = isinstance(run_date, list)
+    d = F.col("process_date") if several else F.lit(run_date).cast("date")
     at = ntz_literal(rejected_at) if rejected_at else F.localtimestamp()
-    kept = log.filter(~F.col("process_date").eqNullSafe(d))
+    kept = delete_process_dates(log, run_date if several else [run_date])
     start = max_id(log, "rejected_id")
     new = entries.select(
         new_ids(start).alias("rejected_id"),
@@ -253,7 +266,7 @@ def rejected_log(log: DataFrame, entries: DataFrame, run_date: dt.date,
         F.col("reason").cast("string"),
         F.col("raw_payload").cast("string"),
         at.alias("rejected_at"),
-        d.alias("process_date"),
+        d.cast("date").alias("process_date"),
     )
     fields = [f.name for f in REJECTED.fields]
     return kept.select(*fields).unionByName(new.select(*fields))

@@ -10,6 +10,9 @@ Loading one fact table for run date D:
 5. upsert the batch by storage key, keeping ids of matched rows;
 6. publish the new table in one write.
 
+Fact tables are stored month by month, and a load reads and rewrites only the
+months of its batch and of the rows that it deletes.
+
 Each table is published atomically as a new version, so a run that stops
 part way leaves every table either old or new, and rerunning the same date
 converges to the result of one clean run: the catalog upsert and the reject
@@ -31,9 +34,11 @@ from tillroll.operators import warehouse as wh
 from tillroll.plans import curation
 from tillroll.schemas import PRODUCTS, REJECTED, RETURNS, RETURNS_TABLE, SALES, SALES_TABLE, FactTable
 from tillroll.sources.feeds import scan_feed, FEEDS
+from tillroll.sources.months import MonthTable, month_of
 from tillroll.sources.tables import Warehouse, publish_table, read_table
 
 TABLE_SCHEMAS = {"products": PRODUCTS, "sales": SALES, "returns": RETURNS, "rejected_records": REJECTED}
+FACT_TABLES = {"sales": SALES_TABLE, "returns": RETURNS_TABLE}
 LOAD_ORDER = ("products", "sales", "returns", "rejected_records")
 
 
@@ -61,22 +66,34 @@ class SeededWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, root: str, seeds: dict[str, str] | None = None):
         super().__init__(spark, root)
         self.seeds = seeds or {}
+        self.facts = {name: MonthTable(spark, self.path(name), t.schema) for name, t in FACT_TABLES.items()}
+
+    def version(self, table: str) -> int | None:
+        return self.facts[table].version() if table in self.facts else super().version(table)
+
+    def publish(self, table: str, df: DataFrame, months: set[str] | None = None, **kw) -> str:
+        """Publish a new version; of a fact table only the given months are replaced, if any are given."""
+        if table in self.facts:
+            self.facts[table].publish(df, months)
+            return self.path(table)
+        return super().publish(table, df, **kw)
 
     def read(self, table: str, schema=None) -> DataFrame:
         schema = schema or TABLE_SCHEMAS.get(table)
         if self.version(table) is None and table in self.seeds:
             df = self.spark.read.parquet(self.seeds[table])
             return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-        return super().read(table, schema)
+        return self.facts[table].read() if table in self.facts else super().read(table, schema)
 
 
 def load_facts(target: DataFrame, curated_batch: DataFrame, table: FactTable, run_date: dt.date,
-               source: str | None = None, on_violation: str = "quarantine") -> FactLoad:
+               source: str | None = None, on_violation: str = "quarantine", last_id: int | None = None) -> FactLoad:
     """Delete run date D (optionally one source only) and upsert the batch.
 
     An empty batch changes nothing, not even the delete. Rows the table would
     refuse are quarantined (returned for the reject log), or with
     `on_violation="fail"` raise `ConstraintViolation` before anything is written.
+    `last_id` is needed if `target` is only part of the table.
     """
     if curated_batch.isEmpty():
         return FactLoad(target, curated_batch.limit(0), changed=False)
@@ -88,7 +105,32 @@ def load_facts(target: DataFrame, curated_batch: DataFrame, table: FactTable, ru
     batch = wh.dedup_keep_last(good.drop("_line"))
     kept = (wh.delete_process_date(target, run_date) if source is None
             else wh.delete_process_date_source(target, run_date, source))
-    return FactLoad(wh.upsert_facts(kept, batch, table), bad, changed=True)
+    return FactLoad(wh.upsert_facts(kept, batch, table, last_id=last_id), bad, changed=True)
+
+
+def touched_months(store: SeededWarehouse, table: FactTable, batch: DataFrame, run_dates: list[dt.date]) -> set[str] | None:
+    """The months in which a load of `batch` can change stored rows; None (all) for a table that was never published.
+
+    A storage key holds its time, so a batch row only ever meets rows of its
+    own month; the rows deleted for their run date add the others.
+    """
+    if store.version(table.name) is None:
+        return None
+    stored = store.read(table.name).where(F.col("process_date").isin(run_dates))
+    times = batch.select("invoice_date_utc").union(stored.select("invoice_date_utc"))
+    return {x.month for x in times.select(month_of(F.col("invoice_date_utc")).alias("month")).distinct().collect()}
+
+
+def publish_load(store: SeededWarehouse, curated_batch: DataFrame, table: FactTable, run_date: dt.date,
+                 source: str | None = None) -> FactLoad:
+    """`load_facts` into a stored table, of which only the touched months are read and rewritten."""
+    months = touched_months(store, table, curated_batch, [run_date])
+    stored = store.read(table.name)
+    target = stored if months is None else store.facts[table.name].read(months)
+    load = load_facts(target, curated_batch, table, run_date, source, last_id=wh.max_id(stored, table.id_column))
+    if load.changed:
+        store.publish(table.name, load.table, months)
+    return load
 
 
 def derived_catalog(products: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
@@ -111,8 +153,8 @@ def load_warehouse(wh_store: SeededWarehouse, staged: curation.Curated, run_date
     """
     published: dict[str, str] = {}
 
-    def publish(name: str, df: DataFrame):
-        published[name] = wh_store.publish(name, df)
+    def done(name: str):
+        published[name] = wh_store.path(name)
         if name in stop_after:
             raise StoppedRun(f"stopped after writing {name}")
 
@@ -124,15 +166,16 @@ def load_warehouse(wh_store: SeededWarehouse, staged: curation.Curated, run_date
 
     batch = derived_catalog(staged.products, attributes)
     if not batch.isEmpty():
-        publish("products", catalog.upsert_catalog(wh_store.read("products"), batch))
+        wh_store.publish("products", catalog.upsert_catalog(wh_store.read("products"), batch))
+        done("products")
 
-    sales = load_facts(wh_store.read("sales"), staged.sales, SALES_TABLE, run_date, source)
+    sales = publish_load(wh_store, staged.sales, SALES_TABLE, run_date, source)
     if sales.changed:
-        publish("sales", sales.table)
+        done("sales")
 
-    returns = load_facts(wh_store.read("returns"), patched, RETURNS_TABLE, run_date, source)
+    returns = publish_load(wh_store, patched, RETURNS_TABLE, run_date, source)
     if returns.changed:
-        publish("returns", returns.table)
+        done("returns")
 
     if not lines_empty:
         entries = wh.reject_entries(staged.rejects)
@@ -140,7 +183,8 @@ def load_warehouse(wh_store: SeededWarehouse, staged: curation.Curated, run_date
             if load.changed:
                 entries = entries.unionByName(wh.reject_entries(load.quarantined))
         log = wh.rejected_log(wh_store.read("rejected_records"), entries, run_date, rejected_at)
-        publish("rejected_records", log)
+        wh_store.publish("rejected_records", log)
+        done("rejected_records")
     return published
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import revenue
 from tillroll.operators import warehouse as wh
-from tillroll.plans import curation, daily
-from tillroll.plans.feed_jobs import DEFAULT_RUN_DATE, raw_feeds, table
+from tillroll.plans import adhoc, curation, daily, history
+from tillroll.plans.feed_jobs import DEFAULT_RUN_DATE, dedup_catalog, raw_feeds, table
 from tillroll.schemas import SALES_TABLE, STORAGE_KEY
 from tillroll.session import scratch_dir
 
@@ -122,9 +122,7 @@ def idempotent_load(spark: SparkSession, folder: str, run_date: dt.date = DEFAUL
     """
     store = _seeded(spark, folder)
     staged = curation.stage_curated(_curated(spark, folder), f"{store.root}/_staging")
-    load = daily.load_facts(store.read("sales"), staged.sales, SALES_TABLE, run_date)
-    if load.changed:
-        store.publish("sales", load.table)
+    daily.publish_load(store, staged.sales, SALES_TABLE, run_date)
     return store.read("sales")
 
 
@@ -141,3 +139,27 @@ def rejected_log(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_R
     store.publish("rejected_records", wh.rejected_log(store.read("rejected_records"), entries, run_date, RUN_TIME))
     return store.read("rejected_records")
 
+
+def backfill_warehouse(spark: SparkSession, folder: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Load a whole period of run dates at once, each line under the date on which it landed; the new sales table."""
+    store = _seeded(spark, folder)
+    staged = curation.stage_curated(_curated(spark, folder), f"{store.root}/_staging")
+    history.backfill(store, staged, first, last, rejected_at=RUN_TIME)
+    return store.read("sales")
+
+
+def restate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored net revenue before and after netting all returns, whichever run loaded them."""
+    return history.restate(_seeded(spark, folder))
+
+
+def product_history(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Every state of each product with its period of validity, after the run's catalog upsert."""
+    return history.update_product_history(_seeded(spark, folder), dedup_catalog(spark, folder), run_date)
+
+
+def query_warehouse(spark: SparkSession, folder: str, statement: str = adhoc.LOAD_HISTORY, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """An SQL statement's result over the four tables after a daily run; by default the load history."""
+    store = _seeded(spark, folder)
+    daily.daily_run(spark, raw_feeds(spark, folder), store, f"{store.root}/_staging", run_date, rejected_at=RUN_TIME)
+    return adhoc.query(store, statement)
