@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import revenue
 from tillroll.operators import warehouse as wh
-from tillroll.plans import adhoc, curation, daily, history
+from tillroll.plans import adhoc, curation, daily, history, reconcile
 from tillroll.plans.feed_jobs import DEFAULT_RUN_DATE, dedup_catalog, raw_feeds, table
 from tillroll.schemas import SALES_TABLE, STORAGE_KEY
 from tillroll.session import scratch_dir
@@ -163,3 +163,16 @@ def query_warehouse(spark: SparkSession, folder: str, statement: str = adhoc.LOA
     store = _seeded(spark, folder)
     daily.daily_run(spark, raw_feeds(spark, folder), store, f"{store.root}/_staging", run_date, rejected_at=RUN_TIME)
     return adhoc.query(store, statement)
+
+
+def reconcile_run(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """What became of every delivered line in a daily run, by source, checked against the tables it loaded."""
+    store = _seeded(spark, folder)
+    stage = f"{store.root}/_staging"
+    raw = daily.extract(spark, raw_feeds(spark, folder), stage)
+    staged = curation.stage_curated(curation.curate_feeds(raw), f"{stage}/curated")
+    daily.load_warehouse(store, staged, run_date, rejected_at=RUN_TIME)
+    first, *others = [feed.select("source_dataset") for feed in raw.values()]
+    for feed in others:
+        first = first.unionByName(feed)
+    return reconcile.reconcile(store, first, staged, run_date)
