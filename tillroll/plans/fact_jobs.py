@@ -18,7 +18,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import analytics, reports
+from tillroll.operators import analytics, customers, reports
 from tillroll.operators import warehouse as wh
 from tillroll.schemas import RETURNS_TABLE, SALES_TABLE
 from tillroll.session import scratch_dir
@@ -564,3 +564,31 @@ def clustered_layout(spark: SparkSession, folder: str, out_folder: str | None =
     publish_table(laid_out, path, partition_by=["invoice_month"])
     cols = [*SALES_TABLE.columns, "invoice_month"]
     return read_table(spark, path).select(*cols)
+
+
+RECOMMEND_PRODUCTS_SQL = """
+WITH item AS (SELECT DISTINCT invoice_no, source_dataset, product_code FROM fact_sales),
+     pair AS (SELECT a.product_code, b.product_code AS companion, COUNT(*) AS shared
+              FROM item a JOIN item b ON a.invoice_no = b.invoice_no AND a.source_dataset IS NOT DISTINCT FROM b.source_dataset
+                                     AND a.product_code <> b.product_code
+              GROUP BY ALL),
+     near AS (SELECT * FROM pair QUALIFY row_number() OVER (PARTITION BY product_code ORDER BY shared DESC, companion) <= 20),
+     bought AS (SELECT DISTINCT regexp_replace(customer_id, '\\.0$', '') AS customer_id, product_code
+                FROM fact_sales WHERE customer_id <> 'UNKNOWN'),
+     scored AS (SELECT customer_id, companion AS product_code, CAST(SUM(shared) AS BIGINT) AS score
+                FROM bought JOIN near USING (product_code) GROUP BY ALL),
+     fresh AS (SELECT * FROM scored ANTI JOIN bought USING (customer_id, product_code))
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_code) AS INTEGER) AS rank,
+       product_code, score
+FROM fresh QUALIFY rank <= 10
+"""
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten products for each identified customer to buy next: those most often bought together with theirs."""
+    return customers.recommend_products(_sales(spark, folder))
+
+
+def customer_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Identified customers in groups of similar recency, frequency and spending."""
+    return customers.customer_clusters(customer_rfm(spark, folder), k)
