@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 from collections import Counter
 from decimal import Decimal
@@ -60,7 +61,22 @@ def test_clustered_layout_splits_one_dominant_group(spark):
     assert len(sizes) == 4 and max(sizes) < 10_000
 
 
-def test_published_log_holds_every_reason(spark, odd):
+def test_published_log_holds_every_reason_with_a_line_it_applies_to(spark, odd):
     log = warehouse_jobs.rejected_log(spark, odd)
     assert log.inputFiles()
-    assert log.count() == log.where("process_date is not null").count() > 0
+    number = lambda line, name: None if line[name] is None else Decimal(str(line[name]))
+    applies = {
+        revenue.REASON_PRICE: lambda x: number(x, "quantity") > 0 and number(x, "unit_price") <= 0,
+        revenue.REASON_DATE: lambda x: number(x, "quantity") > 0 and x["invoice_date_utc"] is None,
+        revenue.REASON_CODE: lambda x: number(x, "quantity") > 0 and not (x["product_code"] or "").strip(),
+        revenue.REASON_QUANTITY: lambda x: x["quantity"] is None,
+        "unit_price:not_null": lambda x: number(x, "quantity") > 0 and x["unit_price"] is None,
+        "unit_price:positive": lambda x: 0 < number(x, "unit_price") < Decimal("0.005"),
+        "invoice_no:not_null": lambda x: x["invoice_no"] is None,
+        "product_code:not_null": lambda x: x["product_code"] is None,
+        "quantity_returned:positive": lambda x: number(x, "quantity") == 0,
+    }
+    rows = log.collect()
+    assert {r.reason for r in rows} >= {revenue.REASON_PRICE, revenue.REASON_DATE, revenue.REASON_QUANTITY}
+    for r in rows:
+        assert applies[r.reason](json.loads(r.raw_payload)), (r.reason, r.raw_payload)

@@ -10,6 +10,7 @@ they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tillroll.operators import profiling
 from tillroll.operators.warehouse import conform_columns
 from tillroll.plans import curation
 from tillroll.schemas import SALES_TABLE
-from tillroll.session import scratch_dir, written
+from tillroll.session import checkpoint_root, scratch_dir, written
 from tillroll.sources import feeds
 from tillroll.sources.tables import publish_table, read_table
 
@@ -127,9 +128,11 @@ def extract_feeds(spark: SparkSession, folder: str, stage_folder: str | None = N
 
     Each feed is published as a new version of its raw dataset, so a rerun
     replaces the previous extract atomically and either feed can be extracted
-    alone.
+    alone. By default the datasets lie in the shared checkpoint folder, in a
+    place that depends on `folder` only.
     """
-    stage = stage_folder or scratch_dir(spark, "raw")
+    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    stage = stage_folder or f"{checkpoint_root(spark)}/extracted-{source}"
     out = []
     for name, spec in ((DAILY_TABLE, feeds.DAILY_FEED), (HISTORY_TABLE, feeds.HISTORY_FEED)):
         raw = feeds.read_feed_parquet(spark, table(folder, name))

@@ -17,7 +17,7 @@ from tillroll.operators import revenue
 from tillroll.operators import warehouse as wh
 from tillroll.plans import adhoc, curation, daily, history, reconcile
 from tillroll.plans.feed_jobs import DEFAULT_RUN_DATE, dedup_catalog, raw_feeds, table
-from tillroll.schemas import SALES_TABLE, STORAGE_KEY
+from tillroll.schemas import RETURNS_TABLE, SALES_TABLE, STORAGE_KEY
 from tillroll.session import scratch_dir
 
 # The time recorded on reject-log rows of the registered jobs, fixed so that
@@ -95,17 +95,17 @@ def restart_daily_run(spark: SparkSession, folder: str, run_date: dt.date = DEFA
     return daily.daily_run(spark, feeds, store, stage, run_date, rejected_at=RUN_TIME)
 
 
-def _sales_batch(spark: SparkSession, folder: str, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
-    """The run's conformed, storable, deduplicated sales batch and its quarantined rows."""
+def _sales_batch(spark: SparkSession, folder: str, run_date: dt.date) -> DataFrame:
+    """The run's conformed, storable, deduplicated sales batch."""
     conformed = wh.conform_columns(_curated(spark, folder).sales, SALES_TABLE, run_date, keep_line=True)
-    good, bad = wh.quarantine(conformed, SALES_TABLE)
-    return wh.dedup_keep_last(good.drop("_line")), bad
+    good, _ = wh.quarantine(conformed, SALES_TABLE)
+    return wh.dedup_keep_last(good.drop("_line"))
 
 
 def upsert_facts(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Stored sales merged with the run's sales batch by storage key."""
     target = spark.read.parquet(table(folder, "fact_sales"))
-    batch, _ = _sales_batch(spark, folder, run_date)
+    batch = _sales_batch(spark, folder, run_date)
     return wh.upsert_facts(target, batch.drop("src_row"), SALES_TABLE)
 
 
@@ -129,13 +129,12 @@ def idempotent_load(spark: SparkSession, folder: str, run_date: dt.date = DEFAUL
 def rejected_log(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The stored reject log with one run's rejected sales, unparseable quantities and load-time quarantines."""
     store = _seeded(spark, folder)
-    cur = _curated(spark, folder)
-    _, bad_sales = _sales_batch(spark, folder, run_date)
-    patched = revenue.patch_return_dates(cur.returns, run_date)
-    conformed = wh.conform_columns(patched, daily.RETURNS_TABLE, run_date, keep_line=True)
-    _, bad_returns = wh.quarantine(conformed, daily.RETURNS_TABLE)
-    entries = (wh.reject_entries(cur.rejects).unionByName(wh.reject_entries(bad_sales))
-               .unionByName(wh.reject_entries(bad_returns)))
+    staged = curation.stage_curated(_curated(spark, folder), f"{store.root}/_staging")
+    entries = wh.reject_entries(staged.rejects)
+    returns = revenue.patch_return_dates(staged.returns, run_date)
+    for batch, fact in ((staged.sales, SALES_TABLE), (returns, RETURNS_TABLE)):
+        _, refused = wh.quarantine(wh.conform_columns(batch, fact, run_date, keep_line=True), fact)
+        entries = entries.unionByName(wh.reject_entries(refused))
     store.publish("rejected_records", wh.rejected_log(store.read("rejected_records"), entries, run_date, RUN_TIME))
     return store.read("rejected_records")
 
