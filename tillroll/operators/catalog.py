@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import strip_ws
-from tillroll.schemas import PRODUCT_ATTRIBUTES, PRODUCTS
+from tillroll.schemas import PRODUCT_ATTRIBUTES, PRODUCT_WIDTHS, PRODUCTS
 
 # Attribute defaults for a derived catalog row, used for columns the batch lacks.
 CATALOG_DEFAULTS = {
@@ -93,6 +93,23 @@ def upsert_catalog(target: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(batch.select(*cols))
 
 
+def supply_attributes(canonical: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Derived rows with the attributes supplied for their code, NULLs included, or the defaults where none are.
+
+    `attributes` has one row per `product_code` and any of the attribute columns.
+    """
+    names = [name for name in CATALOG_DEFAULTS if name in attributes.columns]
+    supplied = attributes.select("product_code", F.struct(*names).alias("_supplied"))
+    value = lambda name: F.when(F.col("_supplied").isNull(), F.lit(CATALOG_DEFAULTS[name])).otherwise(F.col(f"_supplied.{name}"))
+    return canonical.join(supplied, "product_code", "left").select(*canonical.columns, *(value(name).alias(name) for name in names))
+
+
+def overlong_values(catalog: DataFrame, widths: dict[str, int] = PRODUCT_WIDTHS) -> DataFrame:
+    """`product_code, column_name, length, allowed` of each text with more characters than its column is meant to take."""
+    checks = [F.struct(F.lit(name).alias("column_name"), F.length(name).alias("length"), F.lit(width).alias("allowed")) for name, width in widths.items()]
+    return catalog.select("product_code", F.explode(F.array(*checks)).alias("c")).select("product_code", "c.*").where("length > allowed")
+
+
 def catalog_history(catalog: DataFrame) -> DataFrame:
     """The history of a catalog that kept none: each row is the open first version of its code, since an unknown date."""
     return catalog.select("product_code", F.lit(1).alias("version"), *PRODUCT_ATTRIBUTES,

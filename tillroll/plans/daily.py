@@ -135,7 +135,7 @@ def publish_load(store: SeededWarehouse, curated_batch: DataFrame, table: FactTa
 
 def derived_catalog(products: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
     """Catalog batch from canonical descriptions, optionally with attribute columns by code."""
-    base = products if attributes is None else products.join(attributes, "product_code", "left")
+    base = products if attributes is None else catalog.supply_attributes(products, attributes)
     return catalog.dedup_catalog(catalog.catalog_defaults(base), order_column=None)
 
 
@@ -219,11 +219,15 @@ def table_counts(wh_store: Warehouse) -> DataFrame:
 
 def daily_run(spark: SparkSession, raw_feeds: dict[str, DataFrame], wh_store: SeededWarehouse, stage: str,
               run_date: dt.date, priority: str = curation.HISTORY_SOURCE, source: str | None = None,
-              rejected_at: dt.datetime | None = None, stop_after: tuple[str, ...] = ()) -> DataFrame:
-    """Extract, curate and load all four tables for `run_date`; return rows per table."""
+              rejected_at: dt.datetime | None = None, stop_after: tuple[str, ...] = (),
+              attributes: DataFrame | None = None, on_violation: str = "quarantine", allocation: str = "per_line") -> DataFrame:
+    """Extract, curate and load all four tables for `run_date`; return rows per table.
+
+    `attributes` and `on_violation` are those of `load_warehouse`, `allocation` is that of `curate`.
+    """
     staged_raw = extract(spark, raw_feeds, stage)
-    curated = curation.curate_feeds(staged_raw, priority)
+    curated = curation.curate_feeds(staged_raw, priority, allocation)
     staged = curation.stage_curated(curated, f"{stage}/curated")
-    load_warehouse(wh_store, staged, run_date, source, rejected_at, stop_after)
+    load_warehouse(wh_store, staged, run_date, source, rejected_at, stop_after, attributes, on_violation)
     return table_counts(wh_store)
 

@@ -360,6 +360,11 @@ def upsert_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return written(catalog.upsert_catalog(target, dedup_catalog(spark, folder)), "products")
 
 
+def check_catalog_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of the upserted catalog that are too long for the product dimension's columns."""
+    return catalog.overlong_values(upsert_catalog(spark, folder))
+
+
 def description_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Product codes delivered with more than one description."""
     return catalog.description_variants(_clean(spark, folder))

@@ -175,3 +175,17 @@ def reconcile_run(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_
     for feed in others:
         first = first.unionByName(feed)
     return reconcile.reconcile(store, first, staged, run_date)
+
+
+def daily_run_with_attributes(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE, attributes: DataFrame | None = None,
+                              on_violation: str = "quarantine", allocation: str = "per_line") -> DataFrame:
+    """The products after a daily run that is given their attributes, by default those of the current catalog.
+
+    With `on_violation="fail"` a row that breaks a table's constraint stops the
+    run before any table is written; `allocation="prorated"` shares returns by gross.
+    """
+    store = _seeded(spark, folder)
+    given = store.read("products").drop("canonical_name") if attributes is None else attributes
+    daily.daily_run(spark, raw_feeds(spark, folder), store, f"{store.root}/_staging", run_date, rejected_at=RUN_TIME,
+                    attributes=given, on_violation=on_violation, allocation=allocation)
+    return store.read("products")

@@ -68,6 +68,9 @@ REJECTED = T.StructType(
     ]
 )
 
+# Longest texts, in characters, that the product dimension is meant to take.
+PRODUCT_WIDTHS = {"product_code": 50, "canonical_name": 255, "category": 100, "supplier_country": 100, "source": 50}
+
 PRODUCT_ATTRIBUTES = ("canonical_name", "category", "supplier_country", "is_active", "source")
 
 
