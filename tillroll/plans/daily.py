@@ -78,6 +78,12 @@ class SeededWarehouse(Warehouse):
             return self.path(table)
         return super().publish(table, df, **kw)
 
+    def replaced(self, table: str) -> list[str]:
+        return self.facts[table].replaced() if table in self.facts else super().replaced(table)
+
+    def expire(self, table: str) -> int:
+        return self.facts[table].expire() if table in self.facts else super().expire(table)
+
     def read(self, table: str, schema=None) -> DataFrame:
         schema = schema or TABLE_SCHEMAS.get(table)
         if self.version(table) is None and table in self.seeds:

@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import revenue
+from tillroll.operators import matching, revenue
 from tillroll.operators import warehouse as wh
-from tillroll.plans import adhoc, curation, daily, history, reconcile
+from tillroll.plans import adhoc, curation, daily, history, reconcile, upkeep
 from tillroll.plans.feed_jobs import DEFAULT_RUN_DATE, dedup_catalog, raw_feeds, table
 from tillroll.schemas import RETURNS_TABLE, SALES_TABLE, STORAGE_KEY
 from tillroll.session import scratch_dir
@@ -189,3 +189,20 @@ def daily_run_with_attributes(spark: SparkSession, folder: str, run_date: dt.dat
     daily.daily_run(spark, raw_feeds(spark, folder), store, f"{store.root}/_staging", run_date, rejected_at=RUN_TIME,
                     attributes=given, on_violation=on_violation, allocation=allocation)
     return store.read("products")
+
+
+def remove_repeated_facts(spark: SparkSession, folder: str, priority: str = curation.HISTORY_SOURCE) -> DataFrame:
+    """The stored sales and returns that later runs had stored again, each with the row that stays for it; both tables lose them."""
+    return upkeep.remove_repeated_facts(_seeded(spark, folder), priority)
+
+
+def match_returns_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales that each identified customer's returns give back, once repeated rows are removed."""
+    store = _seeded(spark, folder)
+    upkeep.remove_repeated_facts(store)
+    return matching.match_returns(store.read("sales"), store.read("returns"))
+
+
+def erase_inactive_customers(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2020, 9, 1)) -> DataFrame:
+    """The customer id of every stored sale and return after erasing customers inactive since the cutoff."""
+    return upkeep.erase_inactive_customers(_seeded(spark, folder), cutoff)

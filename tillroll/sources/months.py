@@ -100,3 +100,11 @@ class MonthTable:
             fs.delete(path, True)
         self._made = [folder for folder in self._made if folder in current]
         return len(old)
+
+    def replaced(self) -> list[str]:
+        """Paths of data that the table no longer uses, whoever wrote it."""
+        current = set(self.months().values())
+        fs, folder = _fs(self.spark, self.path)
+        written = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("data-")] if fs.exists(folder) else []
+        names = [f"{data.getName()}/{s.getPath().getName()}" for data in written for s in fs.listStatus(data) if s.isDirectory()]
+        return sorted(f"{self.path}/{name}" for name in names if name not in current)

@@ -37,6 +37,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    fs, folder = _fs(spark, path)
+    fs.delete(folder, True)
+
+
 def _versions(spark: SparkSession, table_path: str) -> list[tuple[int, bool, str]]:
     """(version, committed, folder path) of every version folder, oldest first."""
     fs, p = _fs(spark, table_path)
@@ -135,6 +141,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: dict[str, list[str]] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -143,7 +150,20 @@ class Warehouse:
         return read_table(self.spark, self.path(table), schema)
 
     def publish(self, table: str, df: DataFrame, **kw) -> str:
-        return publish_table(df, self.path(table), **kw)
+        path = publish_table(df, self.path(table), **kw)
+        self._made.setdefault(table, []).append(path)
+        return path
+
+    def replaced(self, table: str) -> list[str]:
+        """Paths of a table's versions before the current one, whoever wrote them."""
+        return [path for _, _, path in _versions(self.spark, self.path(table)) if path != _committed(self.spark, self.path(table))[1]]
+
+    def expire(self, table: str) -> int:
+        """Delete the versions of a table that this object wrote and later replaced; returns how many."""
+        old = [path for path in self.replaced(table) if path in self._made.get(table, [])]
+        for path in old:
+            delete_folder(self.spark, path)
+        return len(old)
 
     def version(self, table: str) -> int | None:
         return current_version(self.spark, self.path(table))
