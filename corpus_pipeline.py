@@ -23,12 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first row of each group of near copies, and all rows without one; repeated keys are rows like any others."""
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = near_copies.near_copies(rows.select(F.col("_row").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("_group").agg(F.min(order)["_row"].alias("_row"))
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    row = "_row"
+    while row in {name.lower() for name in docs.columns}:
+        row = f"_{row}"
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    keys = rows.select(F.col(row).alias("row"), "doc_id")
+    groups = near_copies.near_copies(rows.select(F.col(row).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = keys.join(groups, "row").groupBy("group").agg(F.min(order)["row"].alias(row))
+    return rows.join(first, row, "left_semi").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
