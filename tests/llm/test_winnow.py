@@ -62,3 +62,9 @@ def test_documents_meet_their_edits_and_successors(spark):
 
 def test_empty_table(spark):
     assert w.compare_with_edits(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_short_texts_differ_by_each_character():
+    texts = ["a", "b", "ab", "ba", "abcdefg", "abcdefh", "bbcdefg", "abcdefg\0", "\0", "\0\0"]
+    prints = [w.written(*w.winnow(text)) for text in texts]
+    assert len(set(prints)) == len(texts) and all(p.endswith("@0") and "," not in p for p in prints)

@@ -32,6 +32,7 @@ def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
     with np.errstate(over="ignore"):
         for start in range(0, max(1, len(codes) - GRAM - WINDOW + 2), _BLOCK):
             h = codes[start : start + _BLOCK + GRAM + WINDOW - 2].astype(np.uint64) + np.uint64(1)
+            h = np.pad(h, (0, max(0, GRAM - len(h))))  # so that a short text's one gram holds all of its characters
             h *= np.uint64(0x9E3779B97F4A7C15)
             h ^= h >> np.uint64(29)
             span, factor = 1, 0xBF58476D1CE4E5B9
