@@ -40,6 +40,9 @@ def test_one_row_of_each_group_stays_whatever_the_keys(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     left = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
     assert sorted(left) == [(1, a), (2, b), (3, c)]
+    named = docs.selectExpr("*", "7 as _ROW", "8 as `group`", "9 as row")
+    got = corpus_pipeline.drop_near_copies(spark, named, "")
+    assert got.columns == named.columns and sorted(tuple(r) for r in got.collect()) == [(1, a, 7, 8, 9), (2, b, 7, 8, 9), (3, c, 7, 8, 9)]
 
 
 def test_masking_keeps_all_columns_of_odd_rows(spark):

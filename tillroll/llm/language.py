@@ -21,9 +21,12 @@ from pyspark.sql import functions as F
 from tillroll.llm.pieces import keyed_texts, slices
 from tillroll.session import scratch_dir
 
-# Frequent words, hidden states, training rounds, and tokens in a training sequence.
-WORDS, STATES, ROUNDS, STRETCH = 60_000, 4, 4, 256
-_PARTS = 16
+# Frequent words, hidden states, and training rounds.
+WORDS, STATES, ROUNDS = 60_000, 4, 4
+# Tokens of a text that are done at once, texts to start the states from, and tokens of each.
+STRETCH, EXAMPLES, EXAMPLE = 256, 200, 5000
+# Parts of the sums of a round, and tasks that first add up those of others.
+_PARTS, _ADDERS = 16, 32
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -69,25 +72,66 @@ class Chain:
         out[order] = logs
         return out
 
-    def expect(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, steps and symbols over sequences of one length, by forward and backward recursion."""
-        n, length = seen.shape
-        chance = self.symbols[seen]
-        ahead, scale = np.empty((length, n, len(self.start))), np.empty((length, n, 1))
+    def expect(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, steps and symbols over whole sequences, none of them empty, by forward and backward recursion.
+
+        Sequences are cut into stretches that are worked on side by side. What
+        passes from one stretch to the next is worked out first, from each
+        stretch's effect on any state, so the cuts make no difference.
+        """
+        k, nothing = len(self.start), len(self.symbols)
+        emit = np.vstack([self.symbols, np.ones(k)])  # after a text's end anything goes
+        counts = np.array([-(-len(x) // STRETCH) for x in texts])
+        order = np.argsort([-len(x) for x in texts], kind="stable")
+        texts, counts = [texts[i] for i in order], counts[order]
+        first = np.cumsum(counts) - counts
+        seen = np.full((int(counts.sum()), min(STRETCH, max(map(len, texts)))), nothing)
+        for at, text in zip(first, texts):
+            seen[at : at + -(-len(text) // STRETCH)].ravel()[: len(text)] = text
+        enter, leave, before = np.tile(self.start, (len(seen), 1)), np.ones((len(seen), k)), np.zeros((len(seen), k))
+        several = int((counts > 1).sum())
+        if several:
+            effect = np.tile(np.eye(k), (int(counts[:several].sum()), 1, 1))
+            for t in range(seen.shape[1]):
+                effect = (effect if t == 0 else effect @ self.step) * emit[seen[: len(effect), t], None]
+                effect /= effect.sum((1, 2), keepdims=True)
+            for i in range(1, int(counts[0])):
+                at = first[: int((counts > i).sum())] + i
+                last = np.einsum("nk,nkj->nj", enter[at - 1], effect[at - 1])
+                before[at] = last / last.sum(1, keepdims=True)
+                enter[at] = before[at] @ self.step
+            for i in range(int(counts[0]) - 1, 0, -1):
+                at = first[: int((counts > i).sum())] + i
+                back = np.einsum("nkj,nj->nk", effect[at], leave[at]) @ self.step.T
+                leave[at - 1] = back / back.sum(1, keepdims=True)
+        starts, steps, symbols = np.zeros(k), np.zeros_like(self.step), np.zeros((nothing + 1, k))
+        begins = np.isin(np.arange(len(seen)), first)
+        for at in range(0, len(seen), 512):
+            some = slice(at, at + 512)
+            now = seen[some]
+            now = now[:, (now < nothing).any(0)]  # short texts come last, so most of them need no filling
+            share = self._stretches(now, emit, enter[some], leave[some], before[some], steps)
+            starts += share[0][begins[some]].sum(0)
+            for j in range(k):
+                symbols[:, j] += np.bincount(now.T.ravel(), share[:, :, j].ravel(), nothing + 1)
+        return starts, steps * self.step, symbols[:-1]
+
+    def _stretches(self, seen, emit, enter, leave, before, steps) -> np.ndarray:
+        """The chance of each state at each place of some stretches; adds to `steps`, which are still to be multiplied by the chain's own."""
+        length = seen.shape[1]
+        chance, real = emit[seen.T], (seen.T < len(self.symbols))[:, :, None]
+        ahead, scale = np.empty_like(chance), np.empty((length, len(seen), 1))
         for t in range(length):
-            now = (self.start if t == 0 else ahead[t - 1] @ self.step) * chance[:, t]
+            now = (enter if t == 0 else ahead[t - 1] @ self.step) * chance[t]
             scale[t] = now.sum(1, keepdims=True)
             ahead[t] = now / scale[t]
-        back, steps, symbols = np.ones((n, len(self.start))), np.zeros_like(self.step), np.zeros_like(self.symbols)
+        back = leave / (ahead[-1] * leave).sum(1, keepdims=True)
         for t in range(length - 1, -1, -1):
-            share = ahead[t] * back
-            chance[:, t], onward = share, chance[:, t] * back / scale[t]
-            if t:
-                steps += ahead[t - 1].T @ onward
-                back = onward @ self.step.T
-        for k in range(len(self.start)):
-            symbols[:, k] = np.bincount(seen.ravel(), chance[:, :, k].ravel(), len(symbols))
-        return share.sum(0), steps * self.step, symbols
+            onward = chance[t] * back / scale[t]
+            chance[t] = ahead[t] * back
+            steps += (ahead[t - 1] if t else before).T @ (onward * real[t])
+            back = onward @ self.step.T
+        return chance
 
 
 def first_chain(symbols: np.ndarray, examples: list[np.ndarray], states: int) -> Chain:
@@ -106,8 +150,11 @@ def first_chain(symbols: np.ndarray, examples: list[np.ndarray], states: int) ->
 
 def train(encoded: DataFrame, symbols: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> Chain:
     """A chain from rows of `ids` (16-bit symbols); `symbols` counts each symbol in all of them."""
-    some = encoded.where(F.length("ids") > 40).select("ids").limit(200).collect()  # where the first round starts from, no more
-    chain = first_chain(symbols, [np.frombuffer(r.ids, "<u2")[:5000] for r in some], states)
+    # The first round starts from parts of a few texts, drawn from all by a hash.
+    drawn, spare = F.xxhash64("ids"), F.greatest(F.length("ids") / 2 - EXAMPLE, F.lit(0)).cast("int") + 1
+    part = F.substring("ids", 2 * F.pmod(drawn, spare).cast("int") + 1, F.lit(2 * EXAMPLE))
+    some = encoded.where(F.length("ids") > 40).select(drawn.alias("drawn"), part.alias("ids")).orderBy("drawn", "ids").limit(EXAMPLES).collect()
+    chain = first_chain(symbols, [np.frombuffer(r.ids, "<u2") for r in some], states)
     share = symbols / symbols.sum()
     for _ in range(rounds):
 
@@ -115,29 +162,19 @@ def train(encoded: DataFrame, symbols: np.ndarray, states: int = STATES, rounds:
             starts, steps, found = np.zeros(states), np.zeros((states, states)), np.zeros_like(chain.symbols)
             for batch in batches:
                 for part in slices(batch, 1024):
-                    rows = [np.frombuffer(x, "<u2") for x in part.column(0).to_pylist()]
-                    by_size: dict[int, list[np.ndarray]] = {}
-                    for row in rows:
-                        for at in range(0, len(row), STRETCH):
-                            # Short ends are cut to a few lengths, so that many are done at once.
-                            piece = row[at : at + STRETCH]
-                            while len(piece):
-                                size = 1 << (len(piece).bit_length() - 1)
-                                by_size.setdefault(size, []).append(piece[:size])
-                                piece = piece[size:]
-                    for pieces in by_size.values():
-                        for at in range(0, len(pieces), 1024):
-                            a, b, c = chain.expect(np.array(pieces[at : at + 1024]))
-                            starts, steps, found = starts + a, steps + b, found + c
-            values = np.vstack([starts[None], steps, found]).astype(np.float32)
-            parts = [x.tobytes() for x in np.array_split(values, _PARTS)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "sums"])
+                    a, b, c = chain.expect([np.frombuffer(x, "<u2") for x in part.column(0).to_pylist()])
+                    starts, steps, found = starts + a, steps + b, found + c
+            parts = [x.tobytes() for x in np.array_split(np.vstack([starts[None], steps, found]), _PARTS)]
+            adder = pa.array([TaskContext.get().partitionId() % _ADDERS] * _PARTS, pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), adder, pa.array(parts, pa.binary())], ["part", "adder", "sums"])
 
         def add(group: pa.Table) -> pa.Table:
-            total = sum(np.frombuffer(x, np.float32).astype(np.float64) for x in group["sums"].to_pylist())
+            total = sum(np.frombuffer(x.as_py()) for x in group["sums"])
             return pa.table({"part": group["part"][:1], "sums": pa.array([total.tobytes()], pa.binary())})
 
-        sums = encoded.select("ids").mapInArrow(expect, "part int, sums binary").groupBy("part").applyInArrow(add, "part int, sums binary")
+        sums = encoded.select("ids").mapInArrow(expect, "part int, adder int, sums binary")
+        for keys in (["part", "adder"], ["part"]):
+            sums = sums.groupBy(*keys).applyInArrow(add, "part int, sums binary")
         found = sorted(sums.collect(), key=lambda r: r.part)  # as many numbers as the model has
         if not found:
             break
