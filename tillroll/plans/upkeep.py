@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import upkeep
+from tillroll.operators import catalog, categories, upkeep
 from tillroll.plans import curation, daily
 from tillroll.session import scratch_dir, written
 from tillroll.sources.months import month_of
@@ -88,3 +88,24 @@ def erase_inactive_customers(store: daily.SeededWarehouse, cutoff: dt.date) -> D
         store.expire(name)
     delete_folder(store.spark, ids)
     return parts[0].unionByName(parts[1])
+
+
+def categorize_products(store: daily.SeededWarehouse, canonical: DataFrame) -> DataFrame:
+    """Find categories for the stored products that have none and for those in `canonical` that the catalog lacks.
+
+    The catalog gets the categories found, and a row for each product it
+    lacked. Categories and names already stored stay. Returns what was found
+    for each product.
+    """
+    stored = store.read("products")
+    named = canonical.where("product_code <> ''")
+    products = stored.join(named, "product_code", "full").select(
+        "product_code", F.coalesce("canonical_name", "canonical_description").alias("canonical_name"), "category")
+    found = written(categories.categorize_products(products), "categories")
+
+    category = F.when(categories.lacks_category() & (F.col("similarity") > 0), F.col("_found")).otherwise(F.col("category"))
+    old = stored.join(found.select("product_code", "similarity", F.col("category").alias("_found")), "product_code", "left")
+    new = named.join(stored, "product_code", "left_anti").join(found.select("product_code", "category"), "product_code")
+    old = old.withColumn("category", category).select(stored.columns)
+    store.publish("products", old.unionByName(catalog.catalog_defaults(new).select(stored.columns)))
+    return found

@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import matching, revenue
+from tillroll.operators import demand, matching, revenue
 from tillroll.operators import warehouse as wh
 from tillroll.plans import adhoc, curation, daily, history, reconcile, upkeep
-from tillroll.plans.feed_jobs import DEFAULT_RUN_DATE, dedup_catalog, raw_feeds, table
+from tillroll.plans.feed_jobs import DEFAULT_RUN_DATE, canonical_descriptions, dedup_catalog, raw_feeds, table
 from tillroll.schemas import RETURNS_TABLE, SALES_TABLE, STORAGE_KEY
 from tillroll.session import scratch_dir
 
@@ -206,3 +206,13 @@ def match_returns_to_sales(spark: SparkSession, folder: str) -> DataFrame:
 def erase_inactive_customers(spark: SparkSession, folder: str, cutoff: dt.date = dt.date(2020, 9, 1)) -> DataFrame:
     """The customer id of every stored sale and return after erasing customers inactive since the cutoff."""
     return upkeep.erase_inactive_customers(_seeded(spark, folder), cutoff)
+
+
+def categorize_products(spark: SparkSession, folder: str) -> DataFrame:
+    """A category for each product of the catalog and the feeds that has none, by similar names; the catalog is written with them."""
+    return upkeep.categorize_products(_seeded(spark, folder), canonical_descriptions(spark, folder))
+
+
+def forecast_product_demand(spark: SparkSession, folder: str, first_day: dt.date | None = None) -> DataFrame:
+    """Units of each product expected in the four weeks from `first_day` on, by default the last four that were loaded."""
+    return demand.forecast_demand(load_warehouse(spark, folder), first_day)
