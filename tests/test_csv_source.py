@@ -85,3 +85,30 @@ def test_row_with_too_many_fields_is_rejected_whole(spark):
     assert rows["3"].description == "A, B,\nC" and rows["3"].country == "Spain"
     rejects = curation.curate_feeds({"data_csv": raw}).rejects.collect()
     assert bad in [r.invoice_no for r in rejects]
+
+
+def test_jobs_do_not_grow_with_the_files(spark):
+    def jobs(n):
+        folder = tempfile.mkdtemp(prefix="csv-")
+        for i in range(n):
+            # Every other file has its columns in another order; one header has a line end inside quotes, one file is empty.
+            head = ("InvoiceNo,StockCode,Quantity", "StockCode,InvoiceNo,Quantity")[i % 2]
+            with open(os.path.join(folder, f"{i} \xe9.csv"), "w", encoding="latin-1") as f:
+                f.write(f"\n{head}\n{i},{i},5\n")
+        with open(os.path.join(folder, "quoted.csv"), "w", encoding="latin-1") as f:
+            f.write('"InvoiceNo","No\xe9\nte",Quantity\nq,r,5\n')
+        open(os.path.join(folder, "empty.csv"), "w").close()
+        group = f"headers of {n}"
+        spark.sparkContext.setJobGroup(group, group)
+        raw = read_feed_csv(spark, folder, DAILY_FEED)
+        spark.sparkContext.setJobGroup("", "")
+        rows = scan_feed(raw, DAILY_FEED).collect()
+        assert sorted((r.invoice_no, r.product_code, r.quantity) for r in rows) == sorted([(str(i), str(i), "5") for i in range(n)] + [("q", None, "5")], key=str)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(4) == jobs(12) > 0
+
+
+def test_empty_delivery(spark):
+    raw = read_feed_csv(spark, write(""), HISTORY_FEED)
+    assert scan_feed(raw, HISTORY_FEED).collect() == []

@@ -118,11 +118,20 @@ def read_feed_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _files_by_header(spark: SparkSession, path: str, options: dict) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files of `path`, grouped by their header."""
+    """The CSV files of `path`, grouped by their header; files without any line are left out.
+
+    One job finds the first line of every file, then each different line is
+    parsed once, so the number of jobs doesn't grow with that of the files.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value", place.alias("place"))
+    first = lines.where(F.trim("value") != "").groupBy("file").agg(F.min_by("value", "place").alias("line"))
+    # A header with a line end inside quotes goes on behind its first line, so such files are looked at one by one.
+    goes_on = F.length(F.regexp_replace("line", '[^"]', "")) % 2 == 1
+    alike = first.groupBy("line", F.when(goes_on, F.col("file")).alias("alone")).agg(F.collect_list("file").alias("files"))
     found: dict[tuple[str, ...], list[str]] = {}
-    for url in sorted(spark.read.options(**options).csv(path).inputFiles()):
-        file = unquote(url)
-        found.setdefault(tuple(spark.read.options(**options).csv(file).columns), []).append(file)
+    for files in sorted(sorted(unquote(file) for file in row.files) for row in alike.select("files").collect()):
+        found.setdefault(tuple(spark.read.options(**options).csv(files[0]).columns), []).extend(files)
     return found
 
 
@@ -138,7 +147,8 @@ def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec) -> DataFrame:
     options = {"header": True, "encoding": spec.encoding, "quote": '"', "escape": '"', "multiLine": spec.multiline,
                "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line"}
     parts = []
-    for header, files in _files_by_header(spark, path, options).items():
+    # Without a single line there is no header to go by, and no row either.
+    for header, files in (_files_by_header(spark, path, options) or {tuple(spec.header_map): [path]}).items():
         schema = T.StructType([T.StructField(c, T.StringType()) for c in (*header, "_line")])
         # Spark keeps the text of rows that have too few or too many fields; commas inside quoted fields don't count.
         commas = F.length(F.regexp_replace(F.regexp_replace("_line", '(^|,)"(?:[^"]++|"")*+"', "$1"), "[^,]", ""))
