@@ -159,15 +159,15 @@ def description_variants(clean: DataFrame) -> DataFrame:
     return per_code.filter(F.col("raw_variants") > 1)
 
 
-def uncatalogued_products(clean: DataFrame, catalog: DataFrame, canonical: DataFrame) -> DataFrame:
-    """Codes sold in the feeds that the catalog lacks, with line counts and a name."""
-    code = F.col("product_code")
-    per_code = (
-        clean.filter(code.isNotNull() & (F.length(code) > 0))
-        .groupBy("product_code")
-        .agg(F.count(F.lit(1)).alias("lines"), F.min("invoice_date_utc").alias("first_seen"))
-    )
-    missing = per_code.join(catalog.select("product_code"), "product_code", "left_anti")
-    return missing.join(canonical, "product_code", "left").select(
-        "product_code", "lines", "first_seen", "canonical_description"
-    )
+def uncatalogued_products(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Codes sold in the feeds that the catalog lacks, with line counts and a name.
+
+    The lines are read once: counts per code and description give the number of
+    lines, the first sighting and the canonical name alike.
+    """
+    described = clean.where("product_code <> ''").groupBy("product_code", F.upper(strip_ws("description")).alias("description"))
+    counts = described.agg(F.count(F.lit(1)).alias("n"), F.min("invoice_date_utc").alias("first_seen"))
+    name = F.when(F.col("description").isNotNull(), F.struct((-F.col("n")).alias("neg_n"), F.col("description").alias("d")))
+    missing = counts.join(catalog.select("product_code"), "product_code", "left_anti").groupBy("product_code").agg(
+        F.sum("n").alias("lines"), F.min("first_seen").alias("first_seen"), F.min(name).alias("best"))
+    return missing.select("product_code", "lines", "first_seen", F.col("best.d").alias("canonical_description"))

@@ -372,10 +372,7 @@ def description_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def uncatalogued_products(spark: SparkSession, folder: str) -> DataFrame:
     """Codes sold in the feeds that the catalog lacks, with line counts and canonical name."""
-    clean = _clean(spark, folder)
-    canonical = catalog.canonical_descriptions(catalog.normalize_descriptions(clean))
-    target = spark.read.parquet(table(folder, "catalog_products"))
-    return catalog.uncatalogued_products(clean, target, canonical)
+    return catalog.uncatalogued_products(_clean(spark, folder), spark.read.parquet(table(folder, "catalog_products")))
 
 
 def product_name_groups(spark: SparkSession, folder: str) -> DataFrame:
