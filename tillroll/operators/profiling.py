@@ -93,35 +93,19 @@ def source_overlap_report(clean: DataFrame, a: str = "data_csv", b: str = "onlin
     for k in key:
         rows = rows.filter(F.col(k).isNotNull())
     in_a = (F.col("source_dataset") == a).cast("int")
-    counts = (
-        rows.groupBy(*key)
-        .agg(F.sum(in_a).cast("bigint").alias("a_rows"), F.sum(1 - in_a).cast("bigint").alias("b_rows"))
-        .filter("a_rows > 0 AND b_rows > 0")
-    )
-    values = rows.select(
-        *key,
-        in_a.alias("in_a"),
-        F.explode(F.array(
-            F.struct(F.lit("price").alias("field"), F.col("unit_price").cast("string").alias("value")),
-            F.struct(F.lit("quantity").alias("field"), F.col("quantity").cast("string").alias("value")),
-            F.struct(F.lit("description").alias("field"),
-                     F.upper(strip_ws("description")).alias("value")),
-        )).alias("v"),
-    ).select(*key, "in_a", "v.field", "v.value").filter(F.col("value").isNotNull())
-    per_value = values.groupBy(*key, "field", "value").agg(
-        F.max("in_a").alias("has_a"), F.max(1 - F.col("in_a")).alias("has_b")
-    )
-    one_sided = F.col("has_a") != F.col("has_b")
-    differs = per_value.groupBy(*key).agg(
-        *[F.max(F.when(F.col("field") == f, one_sided)).alias(f"{f}_differs")
-          for f in ("price", "quantity", "description")]
-    )
-    out = counts.join(differs, key, "left")
-    return out.select(
-        *key, "a_rows", "b_rows",
-        *[F.coalesce(F.col(f"{f}_differs"), F.lit(False)).alias(f"{f}_differs")
-          for f in ("price", "quantity", "description")],
-    )
+    # The rows themselves are stacked as one more column with a single value, so one pass yields all counts.
+    fields = {"rows": F.lit(""), "price": F.col("unit_price").cast("string"), "quantity": F.col("quantity").cast("string"),
+              "description": F.upper(strip_ws("description"))}
+    stacked = F.explode(F.array(*(F.struct(F.lit(f).alias("field"), v.alias("value")) for f, v in fields.items())))
+    values = rows.select(*key, in_a.alias("in_a"), stacked.alias("v")).where("v.value is not null")
+    per_value = values.groupBy(*key, "v.field", "v.value").agg(F.sum("in_a").alias("n_a"), F.sum(1 - F.col("in_a")).alias("n_b"))
+    of = lambda field, value: F.when(F.col("field") == field, value)
+    one_sided = (F.col("n_a") > 0) != (F.col("n_b") > 0)
+    return per_value.groupBy(*key).agg(
+        F.sum(of("rows", F.col("n_a"))).alias("a_rows"),
+        F.sum(of("rows", F.col("n_b"))).alias("b_rows"),
+        *(F.coalesce(F.max(of(f, one_sided)), F.lit(False)).alias(f"{f}_differs") for f in fields if f != "rows"),
+    ).where("a_rows > 0 and b_rows > 0")
 
 
 def late_arrival_report(clean: DataFrame) -> DataFrame:
