@@ -30,6 +30,11 @@ def test_sales_and_returns_share_one_deduplication(spark, sf001, fixed_plans):
         assert "ReusedExchange" in plan(job(spark, sf001)), job.__name__
 
 
+def test_overlap_shuffles_each_line_once(spark, sf001, fixed_plans):
+    text = plan(feed_jobs.source_overlap_report(spark, sf001))
+    assert text.count("Exchange hashpartitioning(invoice_no") == 1
+
+
 def test_lines_for_single_line_jobs_carry_no_landing_time(spark, sf001, fixed_plans):
     for job in (feed_jobs.gross_revenue, feed_jobs.split_sales):
         assert "landed_at" not in plan(job(spark, sf001)), job.__name__

@@ -87,18 +87,23 @@ def source_overlap_report(clean: DataFrame, a: str = "data_csv", b: str = "onlin
     feeds. Sets are compared without collecting them: values are stacked as
     (key, column, value) rows, each distinct value records whether each feed
     has it, and a key differs in a column when some value is in one feed only.
+
+    Lines meet by key before they are stacked, so each is shuffled once. Lines
+    with a NULL in their key count for neither feed; a filter on the key would
+    move below the reading of dates and have it done twice.
     """
     key = list(BUSINESS_KEY)
-    rows = clean.filter(F.col("source_dataset").isin(a, b))
-    for k in key:
-        rows = rows.filter(F.col(k).isNotNull())
-    in_a = (F.col("source_dataset") == a).cast("int")
+    whole = F.col(key[0]).isNotNull()
+    for k in key[1:]:
+        whole = whole & F.col(k).isNotNull()
+    in_feed = lambda source: F.coalesce(whole & (F.col("source_dataset") == source), F.lit(False)).cast("int")
     # The rows themselves are stacked as one more column with a single value, so one pass yields all counts.
     fields = {"rows": F.lit(""), "price": F.col("unit_price").cast("string"), "quantity": F.col("quantity").cast("string"),
               "description": F.upper(strip_ws("description"))}
     stacked = F.explode(F.array(*(F.struct(F.lit(f).alias("field"), v.alias("value")) for f, v in fields.items())))
-    values = rows.select(*key, in_a.alias("in_a"), stacked.alias("v")).where("v.value is not null")
-    per_value = values.groupBy(*key, "v.field", "v.value").agg(F.sum("in_a").alias("n_a"), F.sum(1 - F.col("in_a")).alias("n_b"))
+    lines = clean.select(*key, "unit_price", "quantity", "description", in_feed(a).alias("in_a"), in_feed(b).alias("in_b"))
+    values = lines.repartition(*key).select(*key, "in_a", "in_b", stacked.alias("v")).where("v.value is not null")
+    per_value = values.groupBy(*key, "v.field", "v.value").agg(F.sum("in_a").alias("n_a"), F.sum("in_b").alias("n_b"))
     of = lambda field, value: F.when(F.col("field") == field, value)
     one_sided = (F.col("n_a") > 0) != (F.col("n_b") > 0)
     return per_value.groupBy(*key).agg(
