@@ -38,3 +38,12 @@ def test_overlap_shuffles_each_line_once(spark, sf001, fixed_plans):
 def test_lines_for_single_line_jobs_carry_no_landing_time(spark, sf001, fixed_plans):
     for job in (feed_jobs.gross_revenue, feed_jobs.split_sales):
         assert "landed_at" not in plan(job(spark, sf001)), job.__name__
+
+
+def test_streams_keep_two_versions_of_their_state(spark):
+    lines = cleaning.clean_lines(golden_feeds(spark))
+    handler = jobs.StreamCuration(tempfile.mkdtemp(prefix="state-"))
+    for batch in range(4):
+        handler(lines, batch)
+    for table in ("best", "curated"):
+        assert sorted(os.listdir(handler.path(table))) == ["v00000003", "v00000004"]
