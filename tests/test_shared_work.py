@@ -30,6 +30,11 @@ def test_sales_and_returns_share_one_deduplication(spark, sf001, fixed_plans):
         assert "ReusedExchange" in plan(job(spark, sf001)), job.__name__
 
 
+def test_upsert_reads_its_batch_from_files(spark, sf001):
+    files = warehouse_jobs.upsert_facts(spark, sf001).inputFiles()
+    assert any("sales-batch" in file for file in files) and not any("feed_" in file for file in files)
+
+
 def test_overlap_shuffles_each_line_once(spark, sf001, fixed_plans):
     text = plan(feed_jobs.source_overlap_report(spark, sf001))
     assert text.count("Exchange hashpartitioning(invoice_no") == 1

@@ -18,7 +18,7 @@ from tillroll.operators import warehouse as wh
 from tillroll.plans import adhoc, curation, daily, history, reconcile, upkeep
 from tillroll.plans.feed_jobs import DEFAULT_RUN_DATE, canonical_descriptions, dedup_catalog, raw_feeds, table
 from tillroll.schemas import RETURNS_TABLE, SALES_TABLE, STORAGE_KEY
-from tillroll.session import scratch_dir
+from tillroll.session import scratch_dir, written
 
 # The time recorded on reject-log rows of the registered jobs, fixed so that
 # reruns of a job compare equal.
@@ -96,17 +96,17 @@ def restart_daily_run(spark: SparkSession, folder: str, run_date: dt.date = DEFA
 
 
 def _sales_batch(spark: SparkSession, folder: str, run_date: dt.date) -> DataFrame:
-    """The run's conformed, storable, deduplicated sales batch."""
-    conformed = wh.conform_columns(_curated(spark, folder).sales, SALES_TABLE, run_date, keep_line=True)
+    """The run's conformed, storable, deduplicated sales batch, written once: the upsert reads it several times."""
+    conformed = wh.conform_columns(_curated(spark, folder).sales, SALES_TABLE, run_date)
     good, _ = wh.quarantine(conformed, SALES_TABLE)
-    return wh.dedup_keep_last(good.drop("_line"))
+    return written(wh.dedup_keep_last(good).drop("src_row"), "sales-batch")
 
 
 def upsert_facts(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Stored sales merged with the run's sales batch by storage key."""
     target = spark.read.parquet(table(folder, "fact_sales"))
     batch = _sales_batch(spark, folder, run_date)
-    return wh.upsert_facts(target, batch.drop("src_row"), SALES_TABLE)
+    return wh.upsert_facts(target, batch, SALES_TABLE)
 
 
 def assign_row_ids(spark: SparkSession, folder: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
