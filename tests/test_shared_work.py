@@ -52,3 +52,8 @@ def test_streams_keep_two_versions_of_their_state(spark):
         handler(lines, batch)
     for table in ("best", "curated"):
         assert sorted(os.listdir(handler.path(table))) == ["v00000003", "v00000004"]
+
+
+def test_cleaning_compiles_to_java(spark, sf001, fixed_plans):
+    text = plan(feed_jobs.clean_lines(spark, sf001))
+    assert "invoice_date_utc" in text and "lambda" not in text
