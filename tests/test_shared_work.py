@@ -10,6 +10,7 @@ import pytest
 from fixtures import golden_feeds
 from tillroll.operators import cleaning
 from tillroll.plans import feed_jobs, warehouse_jobs
+from tillroll.sources.feeds import file_mark
 from tillroll.streaming import jobs
 
 
@@ -57,3 +58,19 @@ def test_streams_keep_two_versions_of_their_state(spark):
 def test_cleaning_compiles_to_java(spark, sf001, fixed_plans):
     text = plan(feed_jobs.clean_lines(spark, sf001))
     assert "invoice_date_utc" in text and "lambda" not in text
+
+
+def test_jobs_shuffle_only_what_they_ask_for(spark, sf001, fixed_plans):
+    for job, unused in ((feed_jobs.gross_revenue, ("Description", "CustomerID", "Country")), (feed_jobs.dedup_keep_last, ("Description",))):
+        text = plan(job(spark, sf001))
+        assert not any(name in text for name in unused) and "file_path" not in text, job.__name__
+
+
+def test_short_file_marks_keep_the_order_of_files(spark, sf001):
+    folder = f"{tempfile.mkdtemp(prefix='feed-')}/feed"
+    feed = spark.read.parquet(os.path.join(sf001, "feed_a_lines.parquet")).limit(5)
+    feed.repartition(3).write.parquet(folder)
+    landed = spark.read.parquet(folder)
+    rows = landed.select(file_mark(landed.inputFiles()), "_metadata.file_path").distinct().collect()
+    assert len(rows) > 1 and all(len(mark) < 8 for mark, _ in rows)
+    assert [path for _, path in sorted(rows)] == sorted({path for _, path in rows})

@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import demand, matching, revenue
+from tillroll.operators import cleaning, demand, matching, revenue
 from tillroll.operators import warehouse as wh
 from tillroll.plans import adhoc, curation, daily, history, reconcile, upkeep
-from tillroll.plans.feed_jobs import DEFAULT_RUN_DATE, canonical_descriptions, dedup_catalog, raw_feeds, table
+from tillroll.plans.feed_jobs import DEFAULT_RUN_DATE, NOT_STORED, canonical_descriptions, dedup_catalog, raw_feeds, table
 from tillroll.schemas import RETURNS_TABLE, SALES_TABLE, STORAGE_KEY
 from tillroll.session import scratch_dir, written
 
@@ -97,7 +97,9 @@ def restart_daily_run(spark: SparkSession, folder: str, run_date: dt.date = DEFA
 
 def _sales_batch(spark: SparkSession, folder: str, run_date: dt.date) -> DataFrame:
     """The run's conformed, storable, deduplicated sales batch, written once: the upsert reads it several times."""
-    conformed = wh.conform_columns(_curated(spark, folder).sales, SALES_TABLE, run_date)
+    lines = cleaning.dedup_by_priority(cleaning.clean_lines(raw_feeds(spark, folder)).drop("landed_at", *NOT_STORED))
+    sales = curation.net_lines(curation.value_lines(lines)).where(F.col("outcome") == "sale")
+    conformed = wh.conform_columns(sales, SALES_TABLE, run_date)
     good, _ = wh.quarantine(conformed, SALES_TABLE)
     return written(wh.dedup_keep_last(good).drop("src_row"), "sales-batch")
 
