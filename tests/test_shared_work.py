@@ -11,6 +11,7 @@ from fixtures import golden_feeds
 from tillroll.operators import cleaning
 from tillroll.plans import feed_jobs, warehouse_jobs
 from tillroll.sources.feeds import file_mark
+from tillroll.sources.tables import read_table
 from tillroll.streaming import jobs
 
 
@@ -53,6 +54,7 @@ def test_streams_keep_two_versions_of_their_state(spark):
         handler(lines, batch)
     for table in ("best", "curated"):
         assert sorted(os.listdir(handler.path(table))) == ["v00000003", "v00000004"]
+    assert not {"description", "country"} & set(read_table(spark, handler.path("best")).columns)
 
 
 def test_cleaning_compiles_to_java(spark, sf001, fixed_plans):
