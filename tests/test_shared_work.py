@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,7 +10,8 @@ import pytest
 
 from fixtures import golden_feeds
 from tillroll.operators import cleaning
-from tillroll.plans import feed_jobs, warehouse_jobs
+from tillroll.plans import curation, daily, feed_jobs, warehouse_jobs
+from tillroll.schemas import SALES_TABLE
 from tillroll.sources.feeds import file_mark
 from tillroll.sources.tables import read_table
 from tillroll.streaming import jobs
@@ -76,3 +78,9 @@ def test_short_file_marks_keep_the_order_of_files(spark, sf001):
     rows = landed.select(file_mark(landed.inputFiles()), "_metadata.file_path").distinct().collect()
     assert len(rows) > 1 and all(len(mark) < 8 for mark, _ in rows)
     assert [path for _, path in sorted(rows)] == sorted({path for _, path in rows})
+
+
+def test_loads_read_their_batch_from_files(spark):
+    sales = curation.curate(cleaning.clean_lines(golden_feeds(spark))).sales
+    load = daily.load_facts(spark.createDataFrame([], SALES_TABLE.schema), sales, SALES_TABLE, dt.date(2023, 3, 1))
+    assert load.changed and any("sales-batch" in file for file in load.table.inputFiles())

@@ -33,6 +33,7 @@ from tillroll.operators import revenue
 from tillroll.operators import warehouse as wh
 from tillroll.plans import curation
 from tillroll.schemas import PRODUCTS, REJECTED, RETURNS, RETURNS_TABLE, SALES, SALES_TABLE, FactTable
+from tillroll.session import written
 from tillroll.sources.feeds import scan_feed, FEEDS
 from tillroll.sources.months import MonthTable, month_of
 from tillroll.sources.tables import Warehouse, publish_table, read_table
@@ -92,6 +93,15 @@ class SeededWarehouse(Warehouse):
         return self.facts[table].read() if table in self.facts else super().read(table, schema)
 
 
+def storable(curated_batch: DataFrame, table: FactTable, run_date: dt.date, on_violation: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """The conformed rows that the table takes, and those it would refuse, which with `on_violation="fail"` raise an error."""
+    good, bad = wh.quarantine(wh.conform_columns(curated_batch, table, run_date, keep_line=True), table)
+    if on_violation == "fail" and not bad.isEmpty():
+        reasons = [r.violation for r in bad.select("violation").distinct().collect()]
+        raise ConstraintViolation(f"{table.name}: rows break {', '.join(sorted(reasons))}")
+    return good, bad
+
+
 def load_facts(target: DataFrame, curated_batch: DataFrame, table: FactTable, run_date: dt.date,
                source: str | None = None, on_violation: str = "quarantine", last_id: int | None = None) -> FactLoad:
     """Delete run date D (optionally one source only) and upsert the batch.
@@ -103,12 +113,9 @@ def load_facts(target: DataFrame, curated_batch: DataFrame, table: FactTable, ru
     """
     if curated_batch.isEmpty():
         return FactLoad(target, curated_batch.limit(0), changed=False)
-    conformed = wh.conform_columns(curated_batch, table, run_date, keep_line=True)
-    good, bad = wh.quarantine(conformed, table)
-    if on_violation == "fail" and not bad.isEmpty():
-        reasons = [r.violation for r in bad.select("violation").distinct().collect()]
-        raise ConstraintViolation(f"{table.name}: rows break {', '.join(sorted(reasons))}")
-    batch = wh.dedup_keep_last(good.drop("_line"))
+    good, bad = storable(curated_batch, table, run_date, on_violation)
+    # The upsert reads its batch several times, so that is worked out once and written.
+    batch = written(wh.dedup_keep_last(good.drop("_line")).drop("src_row"), f"{table.name}-batch")
     kept = (wh.delete_process_date(target, run_date) if source is None
             else wh.delete_process_date_source(target, run_date, source))
     return FactLoad(wh.upsert_facts(kept, batch, table, last_id=last_id), bad, changed=True)
@@ -167,8 +174,8 @@ def load_warehouse(wh_store: SeededWarehouse, staged: curation.Curated, run_date
     lines_empty = staged.lines.isEmpty()
     patched = revenue.patch_return_dates(staged.returns, run_date)
     if on_violation == "fail":
-        load_facts(wh_store.read("sales"), staged.sales, SALES_TABLE, run_date, source, "fail")
-        load_facts(wh_store.read("returns"), patched, RETURNS_TABLE, run_date, source, "fail")
+        storable(staged.sales, SALES_TABLE, run_date, "fail")
+        storable(patched, RETURNS_TABLE, run_date, "fail")
 
     batch = derived_catalog(staged.products, attributes)
     if not batch.isEmpty():
