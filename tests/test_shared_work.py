@@ -12,6 +12,7 @@ from fixtures import golden_feeds
 from tillroll.operators import cleaning
 from tillroll.plans import curation, daily, feed_jobs, warehouse_jobs
 from tillroll.schemas import SALES_TABLE
+from tillroll.session import written
 from tillroll.sources.feeds import file_mark
 from tillroll.sources.tables import read_table
 from tillroll.streaming import jobs
@@ -84,3 +85,10 @@ def test_loads_read_their_batch_from_files(spark):
     sales = curation.curate(cleaning.clean_lines(golden_feeds(spark))).sales
     load = daily.load_facts(spark.createDataFrame([], SALES_TABLE.schema), sales, SALES_TABLE, dt.date(2023, 3, 1))
     assert load.changed and any("sales-batch" in file for file in load.table.inputFiles())
+
+
+
+
+def test_stored_tables_are_well_compressed(spark):
+    files = written(spark.range(9), "numbers").inputFiles()
+    assert files and all(".zstd." in file for file in files)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.session import COMPRESSION
 from tillroll.sources.tables import _fs, nullable
 
 _MONTHS_FILE = re.compile(r"^months-(\d{8})\.json$")
@@ -66,7 +67,8 @@ class MonthTable:
         """Replace the given months, or the whole table, by `rows`, which must lie in them; returns the new version."""
         data = f"data-{uuid.uuid4().hex[:12]}"
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        rows.select(*columns, month_of(F.col(self.time)).alias("month")).write.partitionBy("month").parquet(f"{self.path}/{data}")
+        rows.select(*columns, month_of(F.col(self.time)).alias("month")).write.partitionBy("month").parquet(
+            f"{self.path}/{data}", compression=COMPRESSION)
         fs, folder = _fs(self.spark, f"{self.path}/{data}")
         names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
         new = {name.removeprefix("month="): f"{data}/{name}" for name in names if name.startswith("month=")}
