@@ -87,6 +87,12 @@ def test_loads_read_their_batch_from_files(spark):
     assert load.changed and any("sales-batch" in file for file in load.table.inputFiles())
 
 
+def test_curation_shuffles_each_line_once(spark, sf001, fixed_plans):
+    lines = curation.curate_feeds(feed_jobs.raw_feeds(spark, sf001)).lines
+    shuffles = [x for x in plan(lines).splitlines() if "Exchange hashpartitioning" in x and "src_row" not in x.split("),")[0]]
+    assert len(shuffles) == 1 and "_place" in shuffles[0]
+    assert "_place" not in lines.columns
+
 
 
 def test_stored_tables_are_well_compressed(spark):

@@ -97,7 +97,8 @@ def restart_daily_run(spark: SparkSession, folder: str, run_date: dt.date = DEFA
 
 def _sales_batch(spark: SparkSession, folder: str, run_date: dt.date) -> DataFrame:
     """The run's conformed, storable, deduplicated sales batch, written once: the upsert reads it several times."""
-    lines = cleaning.dedup_by_priority(cleaning.clean_lines(raw_feeds(spark, folder)).drop("landed_at", *NOT_STORED))
+    clean = cleaning.clean_lines(raw_feeds(spark, folder)).drop("landed_at", *NOT_STORED)
+    lines = cleaning.dedup_by_priority(cleaning.by_product_day(clean))
     sales = curation.net_lines(curation.value_lines(lines)).where(F.col("outcome") == "sale")
     conformed = wh.conform_columns(sales, SALES_TABLE, run_date)
     good, _ = wh.quarantine(conformed, SALES_TABLE)
