@@ -94,6 +94,14 @@ def test_curation_shuffles_each_line_once(spark, sf001, fixed_plans):
     assert "_place" not in lines.columns
 
 
+def test_loads_keep_the_last_row_of_a_shared_key(spark):
+    at = dt.datetime(2022, 12, 1)
+    rows = [("1", "A", at, None, 1, 5), ("1", "A", at, None, 3, 7), ("1", "A", at, "x", 2, 6), ("2", "A", at, "x", 4, 8)]  # made up for the test
+    batch = spark.createDataFrame(rows, "invoice_no string, product_code string, invoice_date_utc timestamp_ntz, source_dataset string, src_row int, quantity int")
+    kept = daily.last_per_key(batch)
+    assert sorted(r.quantity for r in kept.collect()) == [6, 7, 8]
+    assert any("shared-keys" in file for file in kept.inputFiles())
+
 
 def test_stored_tables_are_well_compressed(spark):
     files = written(spark.range(9), "numbers").inputFiles()

@@ -32,7 +32,7 @@ from tillroll.operators import catalog
 from tillroll.operators import revenue
 from tillroll.operators import warehouse as wh
 from tillroll.plans import curation
-from tillroll.schemas import PRODUCTS, REJECTED, RETURNS, RETURNS_TABLE, SALES, SALES_TABLE, FactTable
+from tillroll.schemas import PRODUCTS, REJECTED, RETURNS, RETURNS_TABLE, SALES, SALES_TABLE, STORAGE_KEY, FactTable
 from tillroll.session import written
 from tillroll.sources.feeds import scan_feed, FEEDS
 from tillroll.sources.months import MonthTable, month_of
@@ -102,6 +102,18 @@ def storable(curated_batch: DataFrame, table: FactTable, run_date: dt.date, on_v
     return good, bad
 
 
+def last_per_key(staged: DataFrame) -> DataFrame:
+    """`dedup_keep_last` for a batch read from files, of which only rows that share their key are shuffled whole.
+
+    A first pass counts hashes of the keys. Those found more than once are
+    written, so that Spark knows how few they are before it plans the joins.
+    """
+    keyed = staged.withColumn("_hash", F.xxhash64(*STORAGE_KEY))
+    shared = written(keyed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash"), "shared-keys")
+    single = keyed.join(shared, "_hash", "left_anti").drop("_hash")
+    return single.unionByName(wh.dedup_keep_last(keyed.join(shared, "_hash", "left_semi").drop("_hash")))
+
+
 def load_facts(target: DataFrame, curated_batch: DataFrame, table: FactTable, run_date: dt.date,
                source: str | None = None, on_violation: str = "quarantine", last_id: int | None = None) -> FactLoad:
     """Delete run date D (optionally one source only) and upsert the batch.
@@ -115,7 +127,7 @@ def load_facts(target: DataFrame, curated_batch: DataFrame, table: FactTable, ru
         return FactLoad(target, curated_batch.limit(0), changed=False)
     good, bad = storable(curated_batch, table, run_date, on_violation)
     # The upsert reads its batch several times, so that is worked out once and written.
-    batch = written(wh.dedup_keep_last(good.drop("_line")).drop("src_row"), f"{table.name}-batch")
+    batch = written(last_per_key(good.drop("_line")).drop("src_row"), f"{table.name}-batch")
     kept = (wh.delete_process_date(target, run_date) if source is None
             else wh.delete_process_date_source(target, run_date, source))
     return FactLoad(wh.upsert_facts(kept, batch, table, last_id=last_id), bad, changed=True)

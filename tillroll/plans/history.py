@@ -40,7 +40,7 @@ def _dates(rows: DataFrame) -> list[dt.date]:
 def _load(store: daily.SeededWarehouse, curated_batch: DataFrame, table: FactTable) -> DataFrame:
     """Load lines of several run dates (`run_date`) into a fact table; returns the refused ones."""
     good, bad = wh.quarantine(wh.conform_columns(curated_batch, table, F.col("run_date"), keep_line=True), table)
-    batch = written(wh.dedup_keep_last(good.drop("_line")), "period")
+    batch = written(daily.last_per_key(good.drop("_line")), "period")
     dates = _dates(batch)
     if dates:
         months = daily.touched_months(store, table, batch, dates)
