@@ -7,9 +7,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import golden_feeds
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, warehouse
 from tillroll.plans import curation, daily, feed_jobs, warehouse_jobs
 from tillroll.schemas import SALES_TABLE
 from tillroll.session import written
@@ -106,3 +107,14 @@ def test_loads_keep_the_last_row_of_a_shared_key(spark):
 def test_stored_tables_are_well_compressed(spark):
     files = written(spark.range(9), "numbers").inputFiles()
     assert files and all(".zstd." in file for file in files)
+
+
+def test_a_large_batch_meets_the_table_in_one_join(spark, sf001, fixed_plans):
+    stored = spark.read.parquet(os.path.join(sf001, "fact_sales.parquet"))
+    target = stored.where("sale_id % 3 > 0").withColumn("country", F.when(F.col("sale_id") % 2 == 0, F.col("country")))
+    batch = stored.where("sale_id % 3 < 2").drop("sale_id", "customer_id").withColumn("quantity", F.col("quantity") + 1)
+    known = [r.sale_id for r in target.collect()]
+    both = [warehouse.upsert_facts(target, batch, SALES_TABLE, large=large) for large in (False, True)]
+    few, many = [sorted((tuple(r)[1:], r.sale_id if r.sale_id in known else None) for r in x.collect()) for x in both]
+    assert few == many and len({r.sale_id for r in both[1].collect()}) == len(many)
+    assert [plan(x).count("Join") > 1 for x in both] == [True, False]

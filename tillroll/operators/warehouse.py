@@ -163,7 +163,7 @@ def new_ids(start_after: int) -> Column:
 
 
 def upsert_facts(target: DataFrame, batch: DataFrame, table: FactTable,
-                 key: tuple[str, ...] = STORAGE_KEY, last_id: int | None = None) -> DataFrame:
+                 key: tuple[str, ...] = STORAGE_KEY, last_id: int | None = None, large: bool = False) -> DataFrame:
     """Merge a conformed, deduplicated batch into a fact table by storage key.
 
     Keys only in the target keep their rows. Keys in both keep the target's id
@@ -179,18 +179,27 @@ def upsert_facts(target: DataFrame, batch: DataFrame, table: FactTable,
     without being shuffled; when it is not, both joins hash the target the
     same way, so the target's shuffle is computed once and reused.
 
+    A `large` batch, with about as many rows as the target or more, meets it in
+    one full join instead, which shuffles and sorts either side once.
+
     If `target` is only part of a table, `last_id` must be the largest id in all of it.
     """
     idc = table.id_column
     cols = table.columns
     carried = [c for c in cols if c in batch.columns and c != idc]
     b = batch.select(*carried)
+    start = max_id(target, idc) if last_id is None else last_id
+    if large:
+        t = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
+        joined = b.withColumn("_new", F.lit(True)).join(t, [b[k] == t[f"_t_{k}"] for k in key], "full_outer")
+        new = {c: F.col(c) for c in carried} | {idc: F.coalesce(F.col(f"_t_{idc}"), new_ids(start))}
+        return joined.select(*[F.when(F.col("_new"), new[c]).otherwise(F.col(f"_t_{c}")).alias(c) if c in new
+                               else F.col(f"_t_{c}").alias(c) for c in cols])
     keys = b.select(*key)
     untouched = target.join(keys, list(key), "left_anti").select(*cols)
     matched = target.join(keys, list(key), "left_semi")
     t = matched.select(*[F.col(c).alias(f"_t_{c}") if c not in key else F.col(c) for c in cols])
     joined = b.join(t, list(key), "left")
-    start = max_id(target, idc) if last_id is None else last_id
     out = []
     for c in cols:
         if c == idc:

@@ -130,7 +130,8 @@ def load_facts(target: DataFrame, curated_batch: DataFrame, table: FactTable, ru
     batch = written(last_per_key(good.drop("_line")).drop("src_row"), f"{table.name}-batch")
     kept = (wh.delete_process_date(target, run_date) if source is None
             else wh.delete_process_date_source(target, run_date, source))
-    return FactLoad(wh.upsert_facts(kept, batch, table, last_id=last_id), bad, changed=True)
+    large = batch.count() >= kept.count()
+    return FactLoad(wh.upsert_facts(kept, batch, table, last_id=last_id, large=large), bad, changed=True)
 
 
 def touched_months(store: SeededWarehouse, table: FactTable, batch: DataFrame, run_dates: list[dt.date]) -> set[str] | None:

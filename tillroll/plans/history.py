@@ -47,7 +47,8 @@ def _load(store: daily.SeededWarehouse, curated_batch: DataFrame, table: FactTab
         stored = store.read(table.name)
         target = stored if months is None else store.facts[table.name].read(months)
         kept = wh.delete_process_dates(target, dates)
-        store.publish(table.name, wh.upsert_facts(kept, batch, table, last_id=wh.max_id(stored, table.id_column)), months)
+        last_id, large = wh.max_id(stored, table.id_column), batch.count() >= kept.count()
+        store.publish(table.name, wh.upsert_facts(kept, batch, table, last_id=last_id, large=large), months)
     return bad
 
 
