@@ -11,7 +11,7 @@ import pytest
 from llm.samples import SCHEMA, documents, odd_documents, prose
 from tokenizers import Tokenizer
 
-from tillroll.llm import codec, packing, shards, word_pieces
+from tillroll.llm import codec, packing, pieces, shards, word_pieces
 from tillroll.llm.pieces import PieceEncoder
 from tillroll.session import scratch_dir
 
@@ -66,6 +66,14 @@ def test_shards_give_back_every_document_in_order(spark):
     assert shards.fetch(spark, folder, 12345) is None
 
 
+def test_shards_give_back_the_memory_of_their_workers(spark, monkeypatch):
+    freed, freeing = [], pieces.freeing
+    monkeypatch.setattr(shards, "freeing", lambda work: freed.append(work.__name__) or freeing(work), raising=False)
+    folder = scratch_dir(spark, "shards")
+    shards.write_shards(documents(spark, ["a", "b c", None]), folder, path("byte_bpe_50k.json"), end_id=2)
+    assert shards.read_shards(spark, folder).count() == 3 and freed == ["write", "read"]
+
+
 def test_perfect_hash_numbers_keys_without_gaps():
     keys = np.random.default_rng(1).integers(-(2**62), 2**62, 20_000)
     keys = np.unique(keys)

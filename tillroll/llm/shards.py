@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.pieces import PieceEncoder, keyed_texts, once_per_worker, slices, texts_of
+from tillroll.llm.pieces import PieceEncoder, freeing, keyed_texts, once_per_worker, slices, texts_of
 
 # One row a shard. part and start: the writing task, and the ids it wrote before; the shard's first and last key let
 # Parquet skip other shards; keys: one for each document, in order; offsets: where each document's ids begin, then the end.
@@ -154,7 +154,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int, shar
 
     ordered = keyed_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     # Small row groups: readers hold one at a time.
-    ordered.mapInArrow(write, SHARD_COLUMNS).write.option("parquet.block.size", 32 << 20).parquet(folder)
+    ordered.mapInArrow(freeing(write), SHARD_COLUMNS).write.option("parquet.block.size", 32 << 20).parquet(folder)
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +177,7 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
                     columns = zip(zip(*found[j : j + 256], strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)
                     yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in columns], ["doc_id", "start", "ids"])
 
-    return shards.drop("_part", "before").mapInArrow(read, "doc_id bigint, start bigint, ids binary")
+    return shards.drop("_part", "before").mapInArrow(freeing(read), "doc_id bigint, start bigint, ids binary")
 
 
 def fetch(spark: SparkSession, folder: str, key: int) -> list[int] | None:
