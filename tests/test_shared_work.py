@@ -95,6 +95,14 @@ def test_curation_shuffles_each_line_once(spark, sf001, fixed_plans):
     assert "_place" not in lines.columns
 
 
+def test_larger_feeds_are_deduplicated_in_more_parts_and_sorted_once(spark, sf001, fixed_plans, monkeypatch):
+    rows = sorted(map(str, feed_jobs.split_sales(spark, sf001).collect()))
+    monkeypatch.setattr(feed_jobs, "FEED_PART", 10_000, raising=False)
+    sales = feed_jobs.split_sales(spark, sf001)
+    assert sales.rdd.getNumPartitions() > 4 and plan(sales).count("Sort [") == 1
+    assert sorted(map(str, sales.collect())) == rows
+
+
 def test_loads_keep_the_last_row_of_a_shared_key(spark):
     at = dt.datetime(2022, 12, 1)
     rows = [("1", "A", at, None, 1, 5), ("1", "A", at, None, 3, 7), ("1", "A", at, "x", 2, 6), ("2", "A", at, "x", 4, 8)]  # made up for the test
